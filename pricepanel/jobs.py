@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.operators import checks
-from pricepanel.plans import insights, marts, quality, staging, star
+from pricepanel.plans import extraction, ingest, insights, marts, quality, staging, star
+from pricepanel.schemas import REPORT_GRID
 from pricepanel.session import new_work_dir
-from pricepanel.sources.tables import read_city_seed, read_raw_prices
+from pricepanel.sources import raw_store
+from pricepanel.sources.tables import read_city_seed, read_price_reports, read_raw_prices
 
 
 # ---------------------------------------------------------------- helpers
@@ -332,3 +335,171 @@ def unmatched_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.series_gaps(monthly_prices(spark, folder))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _reports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_price_reports(spark, folder)
+
+
+def _grid(spark: SparkSession, folder: str) -> DataFrame:
+    grid = extraction.extract_html_tables(_reports(spark, folder), extraction.REPORT_META)
+    return grid.repartition("report_id")
+
+
+def _body_steps(spark: SparkSession, folder: str, upto: str) -> DataFrame:
+    steps = [
+        ("pick_largest_table", extraction.pick_largest_table),
+        ("promote_header", extraction.promote_header),
+        ("drop_note_rows", extraction.drop_note_rows),
+        ("fill_down_states", extraction.fill_down_states),
+        ("label_state_runs", extraction.label_state_runs),
+        ("drop_subtotals", extraction.drop_subtotals),
+    ]
+    df = _grid(spark, folder)
+    for name, step in steps:
+        df = step(df)
+        if name == upto:
+            return df
+    raise ValueError(upto)
+
+
+def scan_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return extraction.scan_reports(_reports(spark, folder))
+
+
+def extract_html_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return extraction.extract_html_tables(_reports(spark, folder)).select(*REPORT_GRID.fieldNames())
+
+
+def pick_largest_table(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "pick_largest_table").select(*REPORT_GRID.fieldNames())
+
+
+def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "promote_header").select(*extraction.BODY_COLUMNS)
+
+
+def drop_note_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "drop_note_rows").select(*extraction.BODY_COLUMNS)
+
+
+def fill_down_states(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "fill_down_states").select(*extraction.BODY_COLUMNS)
+
+
+def label_state_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "label_state_runs").select(*extraction.BODY_COLUMNS, "run_id")
+
+
+def drop_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return _body_steps(spark, folder, "drop_subtotals").select(*extraction.BODY_COLUMNS)
+
+
+def _long(spark: SparkSession, folder: str) -> DataFrame:
+    return extraction.unpivot_days(_body_steps(spark, folder, "drop_subtotals"))
+
+
+def unpivot_days(spark: SparkSession, folder: str) -> DataFrame:
+    return _long(spark, folder).select("report_id", "row_idx", "estado", "ciudad", "dia_label", "value")
+
+
+def resolve_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return extraction.resolve_dates(_long(spark, folder)).select(
+        "report_id", "row_idx", "estado", "ciudad", "dia_label", "value", "fecha"
+    )
+
+
+def coerce_prices(spark: SparkSession, folder: str) -> DataFrame:
+    out = extraction.coerce_prices(extraction.resolve_dates(_long(spark, folder)))
+    return out.select("report_id", "row_idx", "estado", "ciudad", "dia_label", "fecha", "precio_kg")
+
+
+def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    long = extraction.resolve_dates(_long(spark, folder))
+    out = extraction.stamp_provenance(extraction.coerce_prices(long))
+    return out.select(
+        "report_id",
+        "row_idx",
+        "estado",
+        "ciudad",
+        "dia_label",
+        "fecha",
+        "precio_kg",
+        "canal",
+        "anio",
+        "mes",
+        "source_url",
+        "scraped_at",
+    )
+
+
+def average_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = extraction.parse_reports(extraction.newest_fetches(_reports(spark, folder)))
+    return extraction.raw_rows(parsed)
+
+
+# ---------------------------------------------------------------- ingest and store
+
+
+def ingest_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every landed payload into a fresh raw store; returns the rows
+    landed by this run read back from the store (rejects are written beside it)."""
+    work = new_work_dir(spark, "backfill")
+    ingest.ingest_reports(spark, _reports(spark, folder), f"{work}/raw", work)
+    return raw_store.scan_raw_prices(spark, f"{work}/raw")
+
+
+def _landed_copy(spark: SparkSession, folder: str, work: str) -> str:
+    """Land the given raw table in a store of its own under ``work``."""
+    store = f"{work}/raw"
+    raw_store.write_raw_partitions(read_raw_prices(spark, folder), store)
+    return store
+
+
+def refresh_reports(
+    spark: SparkSession,
+    folder: str,
+    months: Sequence[tuple[int, int]] | None = None,
+    channels: Sequence[str] = ingest.CHANNELS,
+) -> DataFrame:
+    """Land ``raw_prices``, then refresh the chosen months from the payloads;
+    returns the landed table after the run."""
+    work = new_work_dir(spark, "refresh")
+    store = _landed_copy(spark, folder, work)
+    ingest.refresh_reports(spark, _reports(spark, folder), store, f"{work}/run", months, channels)
+    return raw_store.scan_raw_prices(spark, store)
+
+
+def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.missing_reports(_reports(spark, folder))
+
+
+def write_raw_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Land ``raw_prices`` in an empty store, write the rows of its latest
+    partition again, and read the whole store back."""
+    store = f"{new_work_dir(spark, 'raw-store')}/raw"
+    raw = read_raw_prices(spark, folder)
+    raw_store.write_raw_partitions(raw, store)
+    latest = raw.agg(F.max(F.struct("anio", "mes", "canal"))).scalar()
+    again = raw.where(F.struct("anio", "mes", "canal") == latest)
+    raw_store.write_raw_partitions(again, store)
+    return raw_store.scan_raw_prices(spark, store)
+
+
+def scan_raw_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``raw_prices`` as landed in partition folders."""
+    store = _landed_copy(spark, folder, new_work_dir(spark, "raw-store"))
+    return raw_store.scan_raw_prices(spark, store)
+
+
+def upsert_price_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Land ``raw_prices``, merge ``price_updates`` report by report, and return
+    the landed table after the merge."""
+    work = new_work_dir(spark, "upsert")
+    store = _landed_copy(spark, folder, work)
+    updates = read_raw_prices(spark, folder, "price_updates")
+    raw_store.replace_reports(spark, store, updates, f"{work}/merge")
+    return raw_store.scan_raw_prices(spark, store)
