@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import checks
-from pricepanel.plans import extraction, ingest, insights, marts, quality, staging, star
+from pricepanel.plans import extraction, ingest, insights, marts, publish, quality, staging, star
 from pricepanel.schemas import REPORT_GRID
 from pricepanel.session import new_work_dir
 from pricepanel.sources import raw_store
@@ -503,3 +503,42 @@ def upsert_price_updates(spark: SparkSession, folder: str) -> DataFrame:
     updates = read_raw_prices(spark, folder, "price_updates")
     raw_store.replace_reports(spark, store, updates, f"{work}/merge")
     return raw_store.scan_raw_prices(spark, store)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def scan_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five models (checks not applied) under one folder, scan it,
+    and count each dataset as read back."""
+    work = new_work_dir(spark, "published")
+    built = publish.build_models(spark, read_raw_prices(spark, folder), _seed(spark, folder), f"{work}/build")
+    publish.write_published(built, f"{work}/published")
+    return publish.row_counts(publish.scan_published(spark, f"{work}/published"))
+
+
+def build_and_publish_models(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "rebuild")
+    raw = read_raw_prices(spark, folder)
+    return publish.build_and_publish(spark, raw, _seed(spark, folder), f"{work}/published", f"{work}/build")
+
+
+def scheduled_refresh_and_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the newest price batch into the landed table, then rebuild, check
+    and publish from it."""
+    work = new_work_dir(spark, "scheduled")
+    store = _landed_copy(spark, folder, work)
+    updates = read_raw_prices(spark, folder, "price_updates")
+    raw_store.replace_reports(spark, store, updates, f"{work}/merge")
+    raw = raw_store.scan_raw_prices(spark, store)
+    return publish.build_and_publish(spark, raw, _seed(spark, folder), f"{work}/published", f"{work}/build")
+
+
+def backfill_and_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """From payloads alone: backfill raw rows, then build the models and
+    return the inflation mart."""
+    work = new_work_dir(spark, "backfill-rebuild")
+    ingest.ingest_reports(spark, _reports(spark, folder), f"{work}/raw", work)
+    raw = raw_store.scan_raw_prices(spark, f"{work}/raw")
+    built = publish.build_models(spark, raw, _seed(spark, folder), f"{work}/build")
+    return built["inflation"]

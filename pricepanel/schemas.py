@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -32,6 +33,12 @@ RAW_PRICES = StructType(
 )
 RAW_COLUMNS = [f.name for f in RAW_PRICES.fields]
 
+# Raw price files as the report extraction lands them: ``fecha`` is a
+# timestamp without zone at midnight.
+RAW_LANDED = StructType(
+    [StructField("fecha", TimestampNTZType()) if f.name == "fecha" else f for f in RAW_PRICES.fields]
+)
+
 # The hand-kept city lookup. Codes are text so leading zeros survive.
 CITY_SEED = StructType(
     [
