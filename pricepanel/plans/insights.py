@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import lookup_join
+from pricepanel.plans.marts import CHANNEL_GAP_MART_SQL, INFLATION_MART_SQL
+from pricepanel.plans.star import CITY_DIMENSION_SQL, DAILY_FACT_SQL
 
 DEFAULT_CHANNEL = "tortillerias"
 TOP_K = 10
@@ -246,3 +248,123 @@ def approx_distinct_cities(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("city_id", rsd).alias("n_cities_approx"),
         F.count("*").alias("n_rows"),
     )
+
+
+# Reference SQL (DuckDB) with the default parameters; the latest month is
+# taken over the whole mart before any channel filter.
+
+_INFL = f"({INFLATION_MART_SQL})"
+_GAP = f"({CHANNEL_GAP_MART_SQL})"
+
+NATIONAL_MONTHLY_PRICE_SQL = f"""
+SELECT mes, canal, avg(precio_mensual) AS precio
+FROM {_INFL} WHERE ciudad_canonical IS NOT NULL
+GROUP BY mes, canal ORDER BY mes, canal
+"""
+
+LATEST_KPIS_SQL = f"""
+WITH m AS {_INFL}
+SELECT canal, avg(precio_mensual) AS precio, avg(inflacion_yoy) AS inflacion_yoy
+FROM m WHERE ciudad_canonical IS NOT NULL AND mes = (SELECT max(mes) FROM m)
+GROUP BY canal
+"""
+
+MUNICIPALITY_PRICES_SQL = f"""
+WITH m AS {_INFL}
+SELECT d.inegi_municipio_code AS cvegeo, d.ciudad_canonical, avg(m.precio_mensual) AS precio
+FROM m JOIN ({CITY_DIMENSION_SQL}) d ON m.city_id = d.city_id
+WHERE m.mes = (SELECT max(mes) FROM m) AND m.canal = 'tortillerias' AND d.inegi_municipio_code IS NOT NULL
+GROUP BY d.inegi_municipio_code, d.ciudad_canonical
+"""
+
+SMOOTHED_NATIONAL_YOY_SQL = f"""
+SELECT mes, canal, yoy_raw,
+       avg(yoy_raw) OVER (ORDER BY mes ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS inflacion_yoy_nacional
+FROM (
+    SELECT mes, canal, avg(inflacion_yoy) AS yoy_raw FROM {_INFL}
+    WHERE canal = 'tortillerias' AND inflacion_yoy IS NOT NULL GROUP BY mes, canal
+)
+ORDER BY mes
+"""
+
+PEAK_INFLATION_SQL = f"""
+SELECT ciudad_canonical, estado_canonical, mes, canal, precio_mensual, inflacion_yoy
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY ciudad_canonical ORDER BY inflacion_yoy DESC, mes ASC, estado_canonical ASC NULLS LAST
+    ) AS rn
+    FROM {_INFL}
+    WHERE canal = 'tortillerias' AND ciudad_canonical IS NOT NULL AND inflacion_yoy IS NOT NULL
+)
+WHERE rn = 1
+ORDER BY inflacion_yoy DESC, ciudad_canonical ASC
+LIMIT 10
+"""
+
+CITY_LIST_SQL = f"""
+SELECT DISTINCT ciudad_canonical AS value FROM {_INFL}
+WHERE ciudad_canonical IS NOT NULL ORDER BY value
+"""
+
+CITY_TRENDS_SQL = f"""
+WITH m AS {_INFL}
+SELECT mes, ciudad_canonical, precio_mensual FROM m
+WHERE canal = 'tortillerias' AND ciudad_canonical IN (
+    SELECT DISTINCT ciudad_canonical FROM m WHERE ciudad_canonical IS NOT NULL ORDER BY 1 LIMIT 3
+)
+ORDER BY mes, ciudad_canonical
+"""
+
+CITY_RANKING_SQL = f"""
+WITH m AS {_INFL}
+SELECT ciudad_canonical, estado_canonical, region, precio_mensual, inflacion_yoy FROM m
+WHERE mes = (SELECT max(mes) FROM m) AND canal = 'tortillerias' AND ciudad_canonical IS NOT NULL
+ORDER BY precio_mensual DESC, ciudad_canonical ASC
+"""
+
+DEAREST_CITIES_WITH_INFLATION_SQL = f"""
+WITH m AS {_INFL}
+SELECT ciudad_canonical, estado_canonical, region, precio_mensual, inflacion_yoy, inflacion_mom FROM m
+WHERE mes = (SELECT max(mes) FROM m) AND canal = 'tortillerias' AND ciudad_canonical IS NOT NULL
+ORDER BY precio_mensual DESC, ciudad_canonical ASC
+LIMIT 10
+"""
+
+MOST_EXPENSIVE_CITIES_SQL = f"""
+WITH m AS {_INFL}
+SELECT ciudad_canonical, precio_mensual FROM m
+WHERE mes = (SELECT max(mes) FROM m) AND canal = 'tortillerias'
+ORDER BY precio_mensual DESC, ciudad_canonical ASC NULLS LAST
+LIMIT 10
+"""
+
+CHANNEL_TREND_SQL = f"""
+SELECT mes, avg(precio_tortilleria) AS precio_tortilleria, avg(precio_autoservicio) AS precio_autoservicio,
+       avg(gap_relativo) AS gap_promedio
+FROM {_GAP} GROUP BY mes ORDER BY mes
+"""
+
+GAP_OVER_TIME_SQL = f"""
+SELECT mes, avg(gap_relativo) AS gap_promedio FROM {_GAP}
+WHERE gap_relativo IS NOT NULL GROUP BY mes ORDER BY mes
+"""
+
+LATEST_GAP_BY_CITY_SQL = f"""
+WITH g AS {_GAP}
+SELECT ciudad_canonical, estado_canonical, region, precio_tortilleria, precio_autoservicio,
+       gap_absoluto, gap_relativo
+FROM g WHERE mes = (SELECT max(mes) FROM g)
+ORDER BY gap_relativo DESC NULLS LAST, ciudad_canonical ASC
+"""
+
+CITY_HISTORY_SQL = f"""
+SELECT * FROM ({DAILY_FACT_SQL})
+WHERE ciudad_canonical = (SELECT min(ciudad_canonical) FROM {_INFL})
+ORDER BY fecha, canal, price_id
+"""
+
+APPROX_DISTINCT_CITIES_SQL = f"""
+SELECT canal, CAST(date_trunc('month', fecha) AS DATE) AS mes,
+       count(DISTINCT city_id) AS n_cities_approx, count(*) AS n_rows
+FROM ({DAILY_FACT_SQL}) GROUP BY ALL
+"""

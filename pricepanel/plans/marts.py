@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import month_start
 from pricepanel.functions.numbers import exact_mean, safe_ratio
 from pricepanel.operators.joins import lookup_join
+from pricepanel.plans.star import CITY_DIMENSION_SQL, DAILY_FACT_SQL
 from pricepanel.schemas import CITY_ATTRIBUTES, DISPERSION_COLUMNS, GAP_COLUMNS, INFLATION_COLUMNS
 
 SHOPS = "tortillerias"
@@ -218,3 +219,127 @@ def gap_from_pivot(pivot: DataFrame) -> DataFrame:
 def channel_gap_mart(fact: DataFrame) -> DataFrame:
     """Channel-gap mart: metro areas stay and no warm-up applies."""
     return gap_from_pivot(pivot_channels(monthly_prices(fact)))
+
+
+# Reference SQL (DuckDB), written from the model definitions. Means of
+# prices are exact: an integer sum of millionths over the count.
+
+
+def _exact_mean_sql(col: str) -> str:
+    return (
+        f"CAST(sum(CAST(floor({col} * 1e6 + 0.5) AS BIGINT)) AS DOUBLE)"
+        f" / (CAST(count({col}) AS DOUBLE) * 1e6)"
+    )
+
+
+MONTHLY_PRICES_SQL = f"""
+SELECT city_id, ciudad_canonical, estado_canonical, region, canal,
+       CAST(date_trunc('month', fecha) AS DATE) AS mes, {_exact_mean_sql('precio_kg')} AS precio_mensual
+FROM ({DAILY_FACT_SQL})
+GROUP BY ALL
+"""
+
+FLAG_PRICE_CHANGES_SQL = f"""
+SELECT city_id, canal, mes, precio_mensual,
+       CAST(CASE WHEN precio_mensual != lag(precio_mensual) OVER (PARTITION BY city_id, canal ORDER BY mes)
+            THEN 1 ELSE 0 END AS INTEGER) AS changed
+FROM ({MONTHLY_PRICES_SQL})
+"""
+
+FIRST_PRICE_CHANGE_SQL = f"""
+SELECT city_id, canal, min(mes) AS primera_observacion_real
+FROM ({FLAG_PRICE_CHANGES_SQL})
+WHERE changed = 1
+GROUP BY city_id, canal
+"""
+
+TRIM_WARMUP_SQL = f"""
+SELECT m.*
+FROM ({MONTHLY_PRICES_SQL}) m
+JOIN ({FIRST_PRICE_CHANGE_SQL}) f ON m.city_id = f.city_id AND m.canal = f.canal
+WHERE m.mes >= f.primera_observacion_real + INTERVAL 12 MONTH
+"""
+
+LAGGED_PRICES_SQL = f"""
+SELECT *, lag(precio_mensual, 1) OVER w AS precio_mes_anterior,
+       lag(precio_mensual, 12) OVER w AS precio_ano_anterior
+FROM ({TRIM_WARMUP_SQL})
+WINDOW w AS (PARTITION BY city_id, canal ORDER BY mes)
+"""
+
+TRAILING_MEAN_12M_SQL = f"""
+SELECT *, avg(precio_mensual) OVER (
+    PARTITION BY city_id, canal ORDER BY mes ROWS BETWEEN 11 PRECEDING AND CURRENT ROW
+) AS precio_promedio_12m
+FROM ({TRIM_WARMUP_SQL})
+"""
+
+INFLATION_MART_SQL = f"""
+SELECT city_id, ciudad_canonical, estado_canonical, region, canal, mes, precio_mensual,
+       precio_mes_anterior, precio_ano_anterior, precio_promedio_12m,
+       CASE WHEN precio_mes_anterior > 0
+            THEN (precio_mensual - precio_mes_anterior) / precio_mes_anterior END AS inflacion_mom,
+       CASE WHEN precio_ano_anterior > 0
+            THEN (precio_mensual - precio_ano_anterior) / precio_ano_anterior END AS inflacion_yoy
+FROM (
+    SELECT *, lag(precio_mensual, 1) OVER w AS precio_mes_anterior,
+           lag(precio_mensual, 12) OVER w AS precio_ano_anterior,
+           avg(precio_mensual) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS precio_promedio_12m
+    FROM ({TRIM_WARMUP_SQL})
+    WINDOW w AS (PARTITION BY city_id, canal ORDER BY mes)
+)
+"""
+
+NON_METRO_CITY_MONTHS_SQL = f"""
+SELECT d.region, f.canal, CAST(date_trunc('month', f.fecha) AS DATE) AS mes, d.ciudad_canonical,
+       {_exact_mean_sql('f.precio_kg')} AS precio
+FROM ({DAILY_FACT_SQL}) f
+JOIN ({CITY_DIMENSION_SQL}) d ON f.city_id = d.city_id
+WHERE d.is_zona_metropolitana = false
+GROUP BY ALL
+"""
+
+_EXTREMES_SQL = f"""
+SELECT canal, mes,
+       min(ciudad_canonical) FILTER (WHERE ciudad_canonical IS NOT NULL AND precio = lo) AS ciudad_mas_barata,
+       min(ciudad_canonical) FILTER (WHERE ciudad_canonical IS NOT NULL AND precio = hi) AS ciudad_mas_cara
+FROM (
+    SELECT *, min(precio) FILTER (WHERE ciudad_canonical IS NOT NULL) OVER (PARTITION BY canal, mes) AS lo,
+           max(precio) FILTER (WHERE ciudad_canonical IS NOT NULL) OVER (PARTITION BY canal, mes) AS hi
+    FROM ({NON_METRO_CITY_MONTHS_SQL})
+)
+GROUP BY canal, mes
+"""
+
+EXTREME_CITIES_SQL = _EXTREMES_SQL
+
+DISPERSION_MART_SQL = f"""
+SELECT a.canal, a.mes, a.n_ciudades, a.precio_promedio, a.precio_minimo, a.precio_maximo,
+       a.precio_maximo - a.precio_minimo AS rango, a.desviacion_estandar,
+       CASE WHEN a.precio_promedio != 0 THEN a.desviacion_estandar / a.precio_promedio END AS coeficiente_variacion,
+       e.ciudad_mas_barata, e.ciudad_mas_cara
+FROM (
+    SELECT canal, mes, count(DISTINCT ciudad_canonical) AS n_ciudades, avg(precio) AS precio_promedio,
+           min(precio) AS precio_minimo, max(precio) AS precio_maximo,
+           stddev_samp(precio) AS desviacion_estandar
+    FROM ({NON_METRO_CITY_MONTHS_SQL})
+    GROUP BY canal, mes
+) a
+JOIN ({_EXTREMES_SQL}) e ON a.canal = e.canal AND a.mes = e.mes
+"""
+
+PIVOT_CHANNELS_SQL = f"""
+SELECT city_id, ciudad_canonical, estado_canonical, region, mes,
+       max(CASE WHEN canal = 'tortillerias' THEN precio_mensual END) AS precio_tortilleria,
+       max(CASE WHEN canal = 'autoservicios' THEN precio_mensual END) AS precio_autoservicio
+FROM ({MONTHLY_PRICES_SQL})
+GROUP BY city_id, ciudad_canonical, estado_canonical, region, mes
+"""
+
+CHANNEL_GAP_MART_SQL = f"""
+SELECT *, precio_tortilleria - precio_autoservicio AS gap_absoluto,
+       CASE WHEN precio_autoservicio > 0
+            THEN (precio_tortilleria - precio_autoservicio) / precio_autoservicio END AS gap_relativo
+FROM ({PIVOT_CHANNELS_SQL})
+WHERE precio_tortilleria IS NOT NULL AND precio_autoservicio IS NOT NULL
+"""

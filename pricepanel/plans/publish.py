@@ -117,3 +117,13 @@ def build_and_publish(
         rows.append((name, int(counts[name]), int(failing.get(name, 0)), publish))
     write_published(models, out_root, [name for name, *_, p in rows if p])
     return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+# Reference SQL (DuckDB): the row count of each published dataset.
+SCAN_PUBLISHED_SQL = f"""
+SELECT 'city' AS name, count(*) AS n_rows FROM ({star.CITY_DIMENSION_SQL})
+UNION ALL SELECT 'prices_daily', count(*) FROM ({star.DAILY_FACT_SQL})
+UNION ALL SELECT 'inflation', count(*) FROM ({marts.INFLATION_MART_SQL})
+UNION ALL SELECT 'dispersion', count(*) FROM ({marts.DISPERSION_MART_SQL})
+UNION ALL SELECT 'channel_gap', count(*) FROM ({marts.CHANNEL_GAP_MART_SQL})
+"""

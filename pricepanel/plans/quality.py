@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import months_between_starts
 from pricepanel.operators import checks
 from pricepanel.operators.joins import lookup_join
+from pricepanel.plans.marts import MONTHLY_PRICES_SQL
+from pricepanel.plans.staging import CONFORM_TYPES_SQL, STAGE_PRICES_SQL
+from pricepanel.plans.star import CITY_DIMENSION_SQL, DAILY_FACT_SQL
 
 REGIONS = ["Norte", "Centro-Norte", "Centro", "Occidente", "Sur"]
 CHANNELS = ["tortillerias", "autoservicios"]
@@ -139,3 +142,56 @@ def series_gaps(monthly: DataFrame) -> DataFrame:
     prev = monthly.select("city_id", "canal", "mes", F.lag("mes").over(w).alias("prev_mes"))
     gap = months_between_starts(F.col("mes"), F.col("prev_mes"))
     return prev.withColumn("months_gap", gap).where(F.col("months_gap") > 1)
+
+
+# Reference SQL (DuckDB) of the check instances and diagnostics.
+
+CHECK_NOT_NULL_SQL = f"SELECT * FROM ({CITY_DIMENSION_SQL}) WHERE ciudad_canonical IS NULL"
+
+CHECK_UNIQUE_SQL = f"""
+SELECT price_id AS value, count(*) AS n FROM ({STAGE_PRICES_SQL})
+WHERE price_id IS NOT NULL GROUP BY price_id HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT estado_raw, ciudad_raw, count(*) AS n FROM city_seed
+GROUP BY estado_raw, ciudad_raw HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT canal AS value, count(*) AS n FROM ({STAGE_PRICES_SQL})
+WHERE canal IS NOT NULL AND canal NOT IN ('tortillerias', 'autoservicios') GROUP BY canal
+"""
+
+CHECK_RELATIONSHIP_SQL = f"""
+SELECT f.city_id AS value, count(*) AS n FROM ({DAILY_FACT_SQL}) f
+WHERE f.city_id IS NOT NULL AND f.city_id NOT IN (
+    SELECT city_id FROM ({CITY_DIMENSION_SQL}) WHERE city_id IS NOT NULL
+)
+GROUP BY f.city_id
+"""
+
+CHECK_BETWEEN_SQL = f"""
+SELECT * FROM ({CONFORM_TYPES_SQL})
+WHERE precio_kg IS NOT NULL AND (precio_kg < 1 OR precio_kg > 100)
+"""
+
+UNMATCHED_CITIES_SQL = f"""
+SELECT s.estado_raw, s.ciudad_raw, count(*) AS n_rows, min(s.fecha) AS first_fecha,
+       max(s.fecha) AS last_fecha, count(DISTINCT s.canal) AS n_canales
+FROM ({STAGE_PRICES_SQL}) s
+WHERE NOT EXISTS (
+    SELECT 1 FROM city_seed k WHERE k.estado_raw = s.estado_raw AND k.ciudad_raw = s.ciudad_raw
+)
+GROUP BY s.estado_raw, s.ciudad_raw
+"""
+
+SERIES_GAPS_SQL = f"""
+SELECT city_id, canal, mes, prev_mes,
+       CAST(date_diff('month', prev_mes, mes) AS INTEGER) AS months_gap
+FROM (
+    SELECT city_id, canal, mes, lag(mes) OVER (PARTITION BY city_id, canal ORDER BY mes) AS prev_mes
+    FROM ({MONTHLY_PRICES_SQL})
+)
+WHERE date_diff('month', prev_mes, mes) > 1
+"""

@@ -74,3 +74,49 @@ def stage_prices(raw: DataFrame, lo: float = PRICE_MIN, hi: float = PRICE_MAX) -
     kept = filter_price_range(typed, lo, hi)
     staged = normalize_names(flag_metro(kept)).withColumn("price_id", price_key())
     return staged.select(*STAGED_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables, stating each step's result
+# independently of the DataFrame code; the tests compare the two.
+
+_CLEAN_RAW_SQL = """
+SELECT
+    estado, ciudad, CAST(fecha AS DATE) AS fecha, CAST(precio_kg AS DOUBLE) AS precio_kg, canal,
+    CAST(anio AS INTEGER) AS anio, CAST(mes AS INTEGER) AS mes, scraped_at, source_url
+FROM raw_prices
+"""
+
+CONFORM_TYPES_SQL = _CLEAN_RAW_SQL
+
+NORMALIZE_NAMES_SQL = f"""
+SELECT *, trim(replace(estado, chr(160), ' '), ' ') AS estado_raw,
+       trim(replace(ciudad, chr(160), ' '), ' ') AS ciudad_raw
+FROM ({_CLEAN_RAW_SQL})
+"""
+
+FLAG_METRO_SQL = f"""
+SELECT *, coalesce(starts_with(ciudad, 'ZM '), false) AS is_zona_metropolitana
+FROM ({_CLEAN_RAW_SQL})
+"""
+
+FILTER_PRICE_RANGE_SQL = f"""
+SELECT * FROM ({_CLEAN_RAW_SQL})
+WHERE precio_kg IS NOT NULL AND precio_kg >= 1 AND precio_kg <= 100 AND NOT isnan(precio_kg)
+"""
+
+SURROGATE_KEYS_SQL = f"""
+SELECT estado_raw, ciudad_raw, fecha, canal,
+       md5(estado_raw || '-' || ciudad_raw || '-' || strftime(fecha, '%Y-%m-%d') || '-' || canal) AS price_id,
+       md5(estado_raw || '-' || ciudad_raw) AS city_id
+FROM ({NORMALIZE_NAMES_SQL})
+"""
+
+STAGE_PRICES_SQL = f"""
+SELECT
+    md5(estado_raw || '-' || ciudad_raw || '-' || strftime(fecha, '%Y-%m-%d') || '-' || canal) AS price_id,
+    estado_raw, ciudad_raw, fecha, precio_kg, canal, anio, mes,
+    coalesce(starts_with(ciudad, 'ZM '), false) AS is_zona_metropolitana,
+    scraped_at, source_url
+FROM ({NORMALIZE_NAMES_SQL})
+WHERE precio_kg IS NOT NULL AND precio_kg >= 1 AND precio_kg <= 100 AND NOT isnan(precio_kg)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import quarter, weekday_sunday_zero
 from pricepanel.functions.keys import city_key
 from pricepanel.operators.joins import lookup_join
+from pricepanel.plans.staging import STAGE_PRICES_SQL
 from pricepanel.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, SEED_COLUMNS
 
 PAIR = ["estado_raw", "ciudad_raw"]
@@ -60,3 +61,30 @@ def daily_fact(staged: DataFrame, seed: DataFrame) -> DataFrame:
     """The daily price fact: staged rows with city key, canonical names,
     region, state code and calendar attributes. The metro flag is staging's."""
     return enriched_prices(staged, seed).select(*FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB), written from the model definitions: the fact joins
+# the dimension, as defined, rather than the lookup.
+
+CITY_DIMENSION_SQL = f"""
+SELECT md5(p.estado_raw || '-' || p.ciudad_raw) AS city_id, p.estado_raw, p.ciudad_raw,
+       s.estado_canonical, s.ciudad_canonical, s.inegi_state_code, s.inegi_municipio_code,
+       s.region, s.population_2020, s.is_zona_metropolitana
+FROM (SELECT DISTINCT estado_raw, ciudad_raw FROM ({STAGE_PRICES_SQL})) p
+LEFT JOIN city_seed s ON p.estado_raw = s.estado_raw AND p.ciudad_raw = s.ciudad_raw
+"""
+
+CALENDAR_ATTRIBUTES_SQL = f"""
+SELECT price_id, fecha, CAST(quarter(fecha) AS BIGINT) AS trimestre,
+       CAST(dayofweek(fecha) AS BIGINT) AS dia_semana
+FROM ({STAGE_PRICES_SQL})
+"""
+
+DAILY_FACT_SQL = f"""
+SELECT s.price_id, d.city_id, d.ciudad_canonical, d.estado_canonical, d.region, d.inegi_state_code,
+       s.fecha, s.canal, s.precio_kg, s.is_zona_metropolitana, s.anio, s.mes,
+       CAST(quarter(s.fecha) AS BIGINT) AS trimestre, CAST(dayofweek(s.fecha) AS BIGINT) AS dia_semana,
+       s.scraped_at, s.source_url
+FROM ({STAGE_PRICES_SQL}) s
+JOIN ({CITY_DIMENSION_SQL}) d ON s.estado_raw = d.estado_raw AND s.ciudad_raw = d.ciudad_raw
+"""

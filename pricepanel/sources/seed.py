@@ -30,6 +30,13 @@ def write_city_seed(seed: DataFrame, path: str) -> None:
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB): loading the file gives back the lookup table as kept.
+LOAD_CITY_SEED_SQL = """
+SELECT estado_raw, ciudad_raw, estado_canonical, ciudad_canonical, inegi_state_code,
+       inegi_municipio_code, region, population_2020, is_zona_metropolitana
+FROM city_seed
+"""

@@ -20,7 +20,7 @@ from pricepanel.functions.dates import month_start
 from pricepanel.functions.keys import city_key
 from pricepanel.functions.numbers import MICRO, micros
 from pricepanel.operators.joins import bounded_side
-from pricepanel.plans.staging import stage_prices
+from pricepanel.plans.staging import STAGE_PRICES_SQL, stage_prices
 from pricepanel.schemas import RAW_LANDED
 
 
@@ -70,3 +70,18 @@ def run_monthly_prices(
     if available_now:
         query.awaitTermination()
     return query
+
+
+# Reference SQL (DuckDB): the batch result the drained stream must equal.
+STREAMING_MONTHLY_PRICES_SQL = f"""
+SELECT md5(s.estado_raw || '-' || s.ciudad_raw) AS city_id, k.ciudad_canonical, s.canal,
+       CAST(date_trunc('month', s.fecha) AS DATE) AS mes, count(*) AS n_obs,
+       CAST(sum(CAST(floor(s.precio_kg * 1e6 + 0.5) AS BIGINT)) AS DOUBLE)
+           / (CAST(count(*) AS DOUBLE) * 1e6) AS precio_mensual
+FROM ({STAGE_PRICES_SQL}) s
+LEFT JOIN (
+    SELECT estado_raw, ciudad_raw, min(ciudad_canonical) AS ciudad_canonical
+    FROM city_seed GROUP BY estado_raw, ciudad_raw
+) k ON s.estado_raw = k.estado_raw AND s.ciudad_raw = k.ciudad_raw
+GROUP BY ALL
+"""
