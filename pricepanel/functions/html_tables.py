@@ -7,15 +7,23 @@ positions of a row, ``rowspan`` also fills that position in the rows below,
 rows shorter than the widest are padded with ``None``. Text has entities
 decoded, ASCII white-space runs made one space and white space (U+00A0
 included) stripped at both ends; an inner U+00A0 stays. An empty cell is
-``None``. Unclosed ``td``, ``th`` and ``tr`` tags are closed by the next one.
+``None``. Unclosed ``td``, ``th`` and ``tr`` tags are closed by the next one,
+and a table nested in a cell is a table of its own.
+
+The page is read with one regular-expression pass over tags and text runs,
+which is several times faster than a general HTML parser and enough for
+table markup; comments, scripts and styles are skipped.
 """
 
 from __future__ import annotations
 
+import html
 import re
-from html.parser import HTMLParser
 
 _CHARSET = re.compile(rb"""<meta[^>]+charset\s*=\s*["']?\s*([A-Za-z0-9_\-:.]+)""", re.I)
+_SKIPPED = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", re.S | re.I)
+_TOKEN = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+_SPAN_ATTR = re.compile(r"""\b(colspan|rowspan)\s*=\s*["']?\s*([0-9]+)""", re.I)
 _ASCII_SPACE = re.compile(r"[ \t\n\r\f\v]+")
 MAX_SPAN = 1000
 
@@ -34,81 +42,76 @@ def decode_payload(content: bytes) -> str:
         return content.decode("cp1252", errors="replace")
 
 
-def _span(value: str | None) -> int:
-    try:
-        n = int(str(value).strip())
-    except (TypeError, ValueError):
-        return 1
-    return min(max(n, 1), MAX_SPAN)
+def _spans(attrs: str) -> tuple[int, int]:
+    col = row = 1
+    for name, value in _SPAN_ATTR.findall(attrs):
+        n = min(max(int(value), 1), MAX_SPAN)
+        if name.lower() == "colspan":
+            col = n
+        else:
+            row = n
+    return col, row
 
 
 def _cell_text(parts: list[str]) -> str | None:
-    text = _ASCII_SPACE.sub(" ", "".join(parts)).strip()
+    raw = "".join(parts)
+    if "&" in raw:
+        raw = html.unescape(raw)
+    text = _ASCII_SPACE.sub(" ", raw).strip()
     return text or None
 
 
-class _TableCollector(HTMLParser):
-    """Collects every table as a list of rows of (text, colspan, rowspan)."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.tables: list[list[list[tuple[str | None, int, int]]]] = []
-        self._stack: list[dict] = []
+def _collect(text: str) -> list[list[list[tuple[str | None, int, int]]]]:
+    """Every table as a list of rows of (text, colspan, rowspan)."""
+    tables: list[list] = []
+    stack: list[dict] = []
 
-    def _close_cell(self, t: dict) -> None:
+    def close_cell(t: dict) -> None:
         if t["cell"] is not None:
             parts, colspan, rowspan = t["cell"]
             t["row"].append((_cell_text(parts), colspan, rowspan))
             t["cell"] = None
 
-    def _close_row(self, t: dict) -> None:
-        self._close_cell(t)
+    def close_row(t: dict) -> None:
+        close_cell(t)
         if t["row"] is not None:
             t["rows"].append(t["row"])
             t["row"] = None
 
-    def handle_starttag(self, tag, attrs):
+    for m in _TOKEN.finditer(_SKIPPED.sub("", text)):
+        data = m.group(4)
+        if data is not None:
+            if stack and stack[-1]["cell"] is not None:
+                stack[-1]["cell"][0].append(data)
+            continue
+        closing, tag = m.group(1), m.group(2).lower()
         if tag == "table":
-            rows: list = []
-            self.tables.append(rows)
-            self._stack.append({"rows": rows, "row": None, "cell": None})
-            return
-        if not self._stack:
-            return
-        t = self._stack[-1]
+            if not closing:
+                rows: list = []
+                tables.append(rows)
+                stack.append({"rows": rows, "row": None, "cell": None})
+            elif stack:
+                close_row(stack.pop())
+            continue
+        if not stack:
+            continue
+        t = stack[-1]
         if tag == "tr":
-            self._close_row(t)
-            t["row"] = []
-        elif tag in ("td", "th"):
-            self._close_cell(t)
-            if t["row"] is None:
+            close_row(t)
+            if not closing:
                 t["row"] = []
-            a = dict(attrs)
-            t["cell"] = ([], _span(a.get("colspan")), _span(a.get("rowspan")))
+        elif tag in ("td", "th"):
+            close_cell(t)
+            if not closing:
+                if t["row"] is None:
+                    t["row"] = []
+                colspan, rowspan = _spans(m.group(3))
+                t["cell"] = ([], colspan, rowspan)
         elif tag == "br" and t["cell"] is not None:
             t["cell"][0].append(" ")
-
-    def handle_endtag(self, tag):
-        if not self._stack:
-            return
-        t = self._stack[-1]
-        if tag == "table":
-            self._close_row(t)
-            self._stack.pop()
-        elif tag == "tr":
-            self._close_row(t)
-        elif tag in ("td", "th"):
-            self._close_cell(t)
-
-    def handle_data(self, data):
-        if self._stack and self._stack[-1]["cell"] is not None:
-            self._stack[-1]["cell"][0].append(data)
-
-    def finish(self):
-        self.close()
-        while self._stack:
-            self._close_row(self._stack.pop())
-        return self.tables
+    while stack:
+        close_row(stack.pop())
+    return tables
 
 
 def _layout(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | None]]:
@@ -127,8 +130,8 @@ def _layout(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | No
                 for below in range(1, rowspan):
                     pending[(r + below, c)] = text
             col += colspan
-        for (pr, pc) in [k for k in pending if k[0] == r]:
-            out[pc] = pending.pop((pr, pc))
+        for key in [k for k in pending if k[0] == r]:
+            out[key[1]] = pending.pop(key)
         width = max(out) + 1 if out else 0
         grid.append([out.get(c) for c in range(width)])
     width = max((len(g) for g in grid), default=0)
@@ -137,6 +140,4 @@ def _layout(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | No
 
 def extract_tables(content: bytes) -> list[list[list[str | None]]]:
     """Every table of the payload, in document order, as padded rows of cell texts."""
-    parser = _TableCollector()
-    parser.feed(decode_payload(content))
-    return [_layout(rows) for rows in parser.finish()]
+    return [_layout(rows) for rows in _collect(decode_payload(content))]

@@ -73,6 +73,9 @@ def extract_html_tables(reports: DataFrame, passthrough: Sequence[str] = ()) ->
     ``table_idx`` counts tables in document order, ``row_idx`` rows within a
     table, both from 0. A payload without a table gives one row with error
     'no table'. ``passthrough`` columns of the report are copied to each row.
+
+    Payloads are spread over tasks by report before parsing, since a file
+    of payloads may hold many reports in one row group.
     """
     keep = list(passthrough)
     schema = _grid_schema(keep, reports.schema if keep else PRICE_REPORTS)
@@ -99,7 +102,8 @@ def extract_html_tables(reports: DataFrame, passthrough: Sequence[str] = ()) ->
                 frame[c] = frame[c].astype("Int32")
             yield frame
 
-    return reports.select("report_id", "content", *keep).mapInPandas(parse, schema)
+    payloads = reports.select("report_id", "content", *keep).repartition("report_id")
+    return payloads.mapInPandas(parse, schema)
 
 
 def pick_largest_table(grid: DataFrame) -> DataFrame:
