@@ -1,0 +1,130 @@
+"""Every query with reference SQL against DuckDB over the same tables."""
+
+import pytest
+
+from pricepanel import jobs
+from pricepanel.plans import insights, marts, publish, quality, staging, star
+from pricepanel.sources import raw_store
+from pricepanel.streaming import monthly
+
+from .frames import data_dir, diff, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    (jobs.normalize_names, staging.NORMALIZE_NAMES_SQL),
+    (jobs.conform_types, staging.CONFORM_TYPES_SQL),
+    (jobs.flag_metro, staging.FLAG_METRO_SQL),
+    (jobs.filter_price_range, staging.FILTER_PRICE_RANGE_SQL),
+    (jobs.surrogate_keys, staging.SURROGATE_KEYS_SQL),
+    (jobs.stage_prices, staging.STAGE_PRICES_SQL),
+    (jobs.city_dimension, star.CITY_DIMENSION_SQL),
+    (jobs.calendar_attributes, star.CALENDAR_ATTRIBUTES_SQL),
+    (jobs.daily_fact, star.DAILY_FACT_SQL),
+    (jobs.monthly_prices, marts.MONTHLY_PRICES_SQL),
+    (jobs.flag_price_changes, marts.FLAG_PRICE_CHANGES_SQL),
+    (jobs.first_price_change, marts.FIRST_PRICE_CHANGE_SQL),
+    (jobs.trim_warmup, marts.TRIM_WARMUP_SQL),
+    (jobs.lagged_prices, marts.LAGGED_PRICES_SQL),
+    (jobs.trailing_mean_12m, marts.TRAILING_MEAN_12M_SQL),
+    (jobs.inflation_mart, marts.INFLATION_MART_SQL),
+    (jobs.non_metro_city_months, marts.NON_METRO_CITY_MONTHS_SQL),
+    (jobs.extreme_cities, marts.EXTREME_CITIES_SQL),
+    (jobs.dispersion_mart, marts.DISPERSION_MART_SQL),
+    (jobs.pivot_channels, marts.PIVOT_CHANNELS_SQL),
+    (jobs.channel_gap_mart, marts.CHANNEL_GAP_MART_SQL),
+    (jobs.national_monthly_price, insights.NATIONAL_MONTHLY_PRICE_SQL),
+    (jobs.latest_kpis, insights.LATEST_KPIS_SQL),
+    (jobs.municipality_prices, insights.MUNICIPALITY_PRICES_SQL),
+    (jobs.smoothed_national_yoy, insights.SMOOTHED_NATIONAL_YOY_SQL),
+    (jobs.peak_inflation, insights.PEAK_INFLATION_SQL),
+    (jobs.city_list, insights.CITY_LIST_SQL),
+    (jobs.city_trends, insights.CITY_TRENDS_SQL),
+    (jobs.city_ranking, insights.CITY_RANKING_SQL),
+    (jobs.channel_trend, insights.CHANNEL_TREND_SQL),
+    (jobs.gap_over_time, insights.GAP_OVER_TIME_SQL),
+    (jobs.latest_gap_by_city, insights.LATEST_GAP_BY_CITY_SQL),
+    (jobs.most_expensive_cities, insights.MOST_EXPENSIVE_CITIES_SQL),
+    (jobs.city_history, insights.CITY_HISTORY_SQL),
+    (jobs.dearest_cities_with_inflation, insights.DEAREST_CITIES_WITH_INFLATION_SQL),
+    (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    (jobs.check_unique_combination, quality.CHECK_UNIQUE_COMBINATION_SQL),
+    (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
+    (jobs.check_between, quality.CHECK_BETWEEN_SQL),
+    (jobs.unmatched_cities, quality.UNMATCHED_CITIES_SQL),
+    (jobs.series_gaps, quality.SERIES_GAPS_SQL),
+    (jobs.upsert_price_updates, raw_store.UPSERT_PRICE_UPDATES_SQL),
+    (jobs.write_raw_partitions, staging.CONFORM_TYPES_SQL),
+    (jobs.scan_raw_prices, staging.CONFORM_TYPES_SQL),
+    (jobs.scan_published, publish.SCAN_PUBLISHED_SQL),
+]
+
+ORDERED = {
+    jobs.national_monthly_price,
+    jobs.smoothed_national_yoy,
+    jobs.peak_inflation,
+    jobs.city_list,
+    jobs.city_trends,
+    jobs.city_ranking,
+    jobs.channel_trend,
+    jobs.gap_over_time,
+    jobs.latest_gap_by_city,
+    jobs.most_expensive_cities,
+    jobs.city_history,
+    jobs.dearest_cities_with_inflation,
+}
+
+# The odd tables (NULL prices, repeats, duplicate lookup keys) are larger, so
+# only the models with the most NULL and duplicate handling run on them.
+ODD_CASES = {
+    jobs.stage_prices,
+    jobs.city_dimension,
+    jobs.daily_fact,
+    jobs.monthly_prices,
+    jobs.inflation_mart,
+    jobs.dispersion_mart,
+    jobs.channel_gap_mart,
+    jobs.check_unique,
+    jobs.check_unique_combination,
+    jobs.unmatched_cities,
+    jobs.upsert_price_updates,
+}
+
+
+@pytest.fixture(scope="module")
+def cons():
+    return {}
+
+
+def _compare(spark, cons, scale, job, sql):
+    folder = data_dir(scale)
+    con = cons.setdefault(scale, duck(folder))
+    got = rows_of_spark(job(spark, folder))
+    want = rows_of_duck(con, sql)
+    assert diff(got, want, ordered=job in ORDERED, tol=1e-7) is None, diff(got, want, job in ORDERED, 1e-7)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_small_scale(spark, cons, job, sql):
+    _compare(spark, cons, "sf0.001", job, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql", [c for c in CASES if c[0] in ODD_CASES], ids=[j.__name__ for j, _ in CASES if j in ODD_CASES]
+)
+def test_odd_rows(spark, cons, job, sql):
+    _compare(spark, cons, "odd", job, sql)
+
+
+def test_streaming_monthly_state_matches_batch(spark, cons, workdir):
+    from pricepanel.sources.tables import read_city_seed, read_table
+    from pricepanel.streaming.monthly import run_monthly_prices
+
+    folder = data_dir("sf0.001")
+    raw = read_table(spark, folder, "raw_prices")
+    source = f"{workdir}/incoming"
+    raw.repartitionByRange(4, "scraped_at").write.parquet(source)
+    run_monthly_prices(spark, source, read_city_seed(spark, folder), f"{workdir}/out", f"{workdir}/state")
+    got = rows_of_spark(spark.read.parquet(f"{workdir}/out"))
+    con = cons.setdefault("sf0.001", duck(folder))
+    assert diff(got, rows_of_duck(con, monthly.STREAMING_MONTHLY_PRICES_SQL)) is None
