@@ -67,12 +67,16 @@ def _grid_schema(passthrough: Sequence[str], source: StructType) -> StructType:
     return StructType(list(REPORT_GRID.fields) + [StructField(f.name, f.dataType) for f in extra])
 
 
-def extract_html_tables(reports: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
+def extract_html_tables(
+    reports: DataFrame, passthrough: Sequence[str] = (), min_bytes: int | None = None
+) -> DataFrame:
     """Every HTML table of every payload as positioned rows of cell texts.
 
     ``table_idx`` counts tables in document order, ``row_idx`` rows within a
     table, both from 0. A payload without a table gives one row with error
-    'no table'. ``passthrough`` columns of the report are copied to each row.
+    'no table'; with ``min_bytes``, a smaller payload is not parsed and gives
+    one row with error 'too small'. ``passthrough`` columns of the report are
+    copied to each row.
 
     Payloads are spread over tasks by report before parsing, since a file
     of payloads may hold many reports in one row group.
@@ -84,9 +88,13 @@ def extract_html_tables(reports: DataFrame, passthrough: Sequence[str] = ()) ->
         for batch in batches:
             out: dict[str, list] = {f.name: [] for f in schema.fields}
             for rec in batch.itertuples(index=False):
-                meta = {c: getattr(rec, c) for c in keep}
-                tables = extract_tables(bytes(rec.content)) if rec.content is not None else []
-                rows = [(t, r, cells) for t, table in enumerate(tables) for r, cells in enumerate(table)]
+                content = bytes(rec.content) if rec.content is not None else b""
+                if min_bytes is not None and len(content) < min_bytes:
+                    rows, failure = [], TOO_SMALL
+                else:
+                    tables = extract_tables(content)
+                    rows = [(t, r, cells) for t, table in enumerate(tables) for r, cells in enumerate(table)]
+                    failure = NO_TABLE
                 if not rows:
                     rows = [(None, None, None)]
                 for t, r, cells in rows:
@@ -94,9 +102,9 @@ def extract_html_tables(reports: DataFrame, passthrough: Sequence[str] = ()) ->
                     out["table_idx"].append(t)
                     out["row_idx"].append(r)
                     out["cells"].append(cells)
-                    out["error"].append(NO_TABLE if t is None else None)
+                    out["error"].append(failure if t is None else None)
                     for c in keep:
-                        out[c].append(meta[c])
+                        out[c].append(getattr(rec, c))
             frame = pd.DataFrame(out)
             for c in ("table_idx", "row_idx"):
                 frame[c] = frame[c].astype("Int32")
@@ -134,7 +142,12 @@ def promote_header(grid: DataFrame) -> DataFrame:
     """Find each report's first ``Estado | Ciudad`` row and keep the rows
     below it: ``estado`` is cell 0, ``ciudad`` cell 1, ``cells`` the rest and
     ``labels`` the header's remaining cells trimmed ('nan' for a NULL cell).
-    A report without a header gives one 'no header' error row."""
+    A report without a header gives one 'no header' error row; a report that
+    already failed keeps its error row.
+
+    Body and error rows come out of one filter over the same windows, so the
+    grid is computed once.
+    """
     extra = [c for c in grid.columns if c not in REPORT_GRID.fieldNames()]
     report = Window.partitionBy("report_id")
     header_idx = F.min(F.when(_header_match(F.col("cells")), F.col("row_idx"))).over(report)
@@ -142,36 +155,22 @@ def promote_header(grid: DataFrame) -> DataFrame:
     header_cells = F.first(
         F.when(F.col("row_idx") == F.col("_header_idx"), F.col("cells")), ignorenulls=True
     ).over(report.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    marked = marked.withColumn("_header", header_cells)
+    first_row = F.row_number().over(report.orderBy(F.col("row_idx").asc_nulls_first())) == 1
+    marked = marked.withColumns({"_header": header_cells, "_first": first_row})
+    failed = F.col("_header_idx").isNull()
+    keep = (F.col("row_idx") > F.col("_header_idx")) | (failed & F.col("_first"))
     labels = F.transform(_after_two(F.col("_header")), lambda x: F.coalesce(strip_blank(x), F.lit("nan")))
-    body = marked.where(F.col("row_idx") > F.col("_header_idx")).select(
+    ok = ~failed
+    return marked.where(keep).select(
         "report_id",
-        "row_idx",
-        F.get("cells", 0).alias("estado"),
-        F.get("cells", 1).alias("ciudad"),
-        labels.alias("labels"),
-        _after_two(F.col("cells")).alias("cells"),
-        F.lit(None).cast("string").alias("error"),
+        F.when(ok, F.col("row_idx")).alias("row_idx"),
+        F.when(ok, F.get("cells", 0)).alias("estado"),
+        F.when(ok, F.get("cells", 1)).alias("ciudad"),
+        F.when(ok, labels).alias("labels"),
+        F.when(ok, _after_two(F.col("cells"))).alias("cells"),
+        F.when(failed, F.coalesce(F.col("error"), F.lit(NO_HEADER))).alias("error"),
         *extra,
     )
-    # One error row per report that has no header or already failed.
-    first_row = F.row_number().over(Window.partitionBy("report_id").orderBy(F.col("row_idx").asc_nulls_first()))
-    failed = (
-        marked.where(F.col("_header_idx").isNull())
-        .withColumn("_n", first_row)
-        .where(F.col("_n") == 1)
-        .select(
-            "report_id",
-            F.lit(None).cast("int").alias("row_idx"),
-            F.lit(None).cast("string").alias("estado"),
-            F.lit(None).cast("string").alias("ciudad"),
-            F.lit(None).cast("array<string>").alias("labels"),
-            F.lit(None).cast("array<string>").alias("cells"),
-            F.coalesce(F.col("error"), F.lit(NO_HEADER)).alias("error"),
-            *extra,
-        )
-    )
-    return body.unionByName(failed)
 
 
 def drop_note_rows(body: DataFrame, pattern: str = NOTE_ROW_PATTERN) -> DataFrame:
@@ -198,23 +197,27 @@ def drop_subtotals(labelled: DataFrame) -> DataFrame:
     return drop_last_match(labelled, subtotal, ["report_id", "run_id"], "row_idx").drop("run_id")
 
 
-def unpivot_days(body: DataFrame) -> DataFrame:
+def unpivot_days(body: DataFrame, keep_errors: bool = False) -> DataFrame:
     """One row per body row and value position: ``dia_label`` and ``value``.
 
     Width varies by report, so positions come from the arrays, not from a
-    fixed column list. NULL values are kept."""
+    fixed column list. NULL values are kept. Error rows are dropped, or kept
+    as one row each with ``keep_errors``.
+    """
     extra = [c for c in body.columns if c not in BODY_COLUMNS]
-    rows = body.where(~_is_error())
+    rows = body if keep_errors else body.where(~_is_error())
     exploded = rows.select(
         "report_id",
         "row_idx",
         "estado",
         "ciudad",
         "cells",
+        "error",
         *extra,
-        F.posexplode("labels").alias("_pos", "dia_label"),
-    )
-    return exploded.withColumn("value", F.get("cells", "_pos")).drop("cells", "_pos")
+        F.posexplode_outer("labels").alias("_pos", "dia_label"),
+    ).where(_is_error() | F.col("_pos").isNotNull())
+    out = exploded.withColumn("value", F.get("cells", "_pos")).drop("cells", "_pos")
+    return out if keep_errors else out.drop("error")
 
 
 def resolve_dates(long: DataFrame) -> DataFrame:
@@ -222,9 +225,10 @@ def resolve_dates(long: DataFrame) -> DataFrame:
     month; labels without a day, impossible dates and rows without a city go."""
     day = F.regexp_extract("dia_label", r"([0-9]+)", 1).try_cast("int")
     fecha = date_from_parts(F.col("anio"), F.col("mes"), day)
-    return long.withColumn("fecha", fecha).where(
-        F.col("fecha").isNotNull() & F.col("ciudad").isNotNull()
-    )
+    kept = F.col("fecha").isNotNull() & F.col("ciudad").isNotNull()
+    if "error" in long.columns:
+        kept = kept | _is_error()
+    return long.withColumn("fecha", fecha).where(kept)
 
 
 def coerce_prices(long: DataFrame) -> DataFrame:
@@ -244,18 +248,23 @@ def average_duplicates(long: DataFrame) -> DataFrame:
 
     ``report_id`` is kept in the key: it is fixed by the report address, and
     grouping on it reuses the report partitioning instead of a new shuffle.
+    Error rows, when the input has an ``error`` column, come out as one row
+    per report.
     """
     keys = ["report_id", "estado", "ciudad", "fecha", "canal", "anio", "mes", "source_url"]
-    rows = long.where(F.col("estado").isNotNull() & F.col("ciudad").isNotNull() & F.col("fecha").isNotNull())
-    return rows.groupBy(*keys).agg(
+    named = F.col("estado").isNotNull() & F.col("ciudad").isNotNull() & F.col("fecha").isNotNull()
+    if "error" in long.columns:
+        keys.append("error")
+        named = named | _is_error()
+    return long.where(named).groupBy(*keys).agg(
         exact_mean("precio_kg").alias("precio_kg"), F.max("scraped_at").alias("scraped_at")
     )
 
 
-def report_bodies(reports: DataFrame) -> DataFrame:
+def report_bodies(reports: DataFrame, min_bytes: int | None = None) -> DataFrame:
     """Extraction up to the subtotal drop, with report metadata carried along
     and the grid partitioned once by report."""
-    grid = extract_html_tables(reports, REPORT_META).repartition("report_id")
+    grid = extract_html_tables(reports, REPORT_META, min_bytes).repartition("report_id")
     body = promote_header(pick_largest_table(grid))
     return drop_subtotals(label_state_runs(fill_down_states(drop_note_rows(body))))
 
@@ -266,30 +275,24 @@ def parse_reports(reports: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Rows with ``error`` NULL are raw price rows (with their ``report_id``);
     the others carry one failure per report: 'too small', 'no table' or
     'no header'. Reports that parse but yield no row are found by
-    :func:`report_outcomes`.
+    :func:`report_outcomes`. Failures travel through every step beside the
+    rows, so each payload is parsed once and the plan never forks.
     """
-    size_ok = F.octet_length("content") >= min_bytes
-    small = reports.where(~size_ok).select(
-        "report_id", *REPORT_META, F.lit(TOO_SMALL).alias("error")
-    )
-    body = report_bodies(reports.where(size_ok))
-    failed = body.where(_is_error()).select("report_id", *REPORT_META, "error")
-    long = stamp_provenance(coerce_prices(resolve_dates(unpivot_days(body))))
-    raw = average_duplicates(long).withColumn("error", F.lit(None).cast("string"))
-    errors = small.unionByName(failed).select(
+    body = report_bodies(reports, min_bytes)
+    long = stamp_provenance(coerce_prices(resolve_dates(unpivot_days(body, keep_errors=True))))
+    return average_duplicates(long).select(
         "report_id",
-        F.lit(None).cast("string").alias("estado"),
-        F.lit(None).cast("string").alias("ciudad"),
-        F.lit(None).cast("date").alias("fecha"),
-        F.lit(None).cast("double").alias("precio_kg"),
+        "estado",
+        "ciudad",
+        "fecha",
+        "precio_kg",
         "canal",
         "anio",
         "mes",
-        F.col("fetched_at").alias("scraped_at"),
+        "scraped_at",
         "source_url",
         "error",
     )
-    return raw.select(errors.columns).unionByName(errors)
 
 
 def report_outcomes(reports: DataFrame, parsed: DataFrame) -> DataFrame:
