@@ -452,6 +452,14 @@ def ingest_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return raw_store.scan_raw_prices(spark, f"{work}/raw")
 
 
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject table of a backfill: report_id, source_url and reason for
+    every newest fetch that could not be loaded."""
+    work = new_work_dir(spark, "backfill")
+    _, rejects = ingest.ingest_reports(spark, _reports(spark, folder), f"{work}/raw", work)
+    return rejects
+
+
 def _landed_copy(spark: SparkSession, folder: str, work: str) -> str:
     """Land the given raw table in a store of its own under ``work``."""
     store = f"{work}/raw"
