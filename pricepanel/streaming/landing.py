@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -46,9 +46,12 @@ class ReportLog:
         touched = rows.select(*PARTITION_COLUMNS).distinct()
         log = self.spark.read.parquet(self.log_root)
         in_touched = lookup_join(log, touched, PARTITION_COLUMNS, "left_semi")
+        # Newest version per report: a map-side-combined aggregate, so a report
+        # holding a large share of the rows is never gathered into one task.
         order = F.struct(*self.version)
-        newest = F.max(order).over(Window.partitionBy("source_url"))
-        resolved = in_touched.withColumn("_newest", newest).where(order == F.col("_newest"))
+        newest = in_touched.groupBy("source_url").agg(F.max(order).alias("_newest"))
+        resolved = lookup_join(in_touched.withColumn("_order", order), newest, ["source_url"], "inner")
+        resolved = resolved.where(F.col("_order") == F.col("_newest"))
         write_raw_partitions(resolved.select(*RAW_COLUMNS), self.store)
 
 
