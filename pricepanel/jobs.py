@@ -9,6 +9,7 @@ queries start from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import date
 
@@ -474,10 +475,18 @@ def refresh_reports(
     channels: Sequence[str] = ingest.CHANNELS,
 ) -> DataFrame:
     """Land ``raw_prices``, then refresh the chosen months from the payloads;
-    returns the landed table after the run."""
+    returns the landed table after the run.
+
+    When a chosen report would be rejected the refresh writes nothing: the
+    failing report ids are reported as a warning and the landed table is
+    returned exactly as it was.
+    """
     work = new_work_dir(spark, "refresh")
     store = _landed_copy(spark, folder, work)
-    ingest.refresh_reports(spark, _reports(spark, folder), store, f"{work}/run", months, channels)
+    try:
+        ingest.refresh_reports(spark, _reports(spark, folder), store, f"{work}/run", months, channels)
+    except ingest.RejectedReports as failed:
+        warnings.warn(f"refresh skipped, {failed}", stacklevel=2)
     return raw_store.scan_raw_prices(spark, store)
 
 

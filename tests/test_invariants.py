@@ -145,3 +145,12 @@ def test_refresh_default_is_latest_month_and_idempotent(spark):
     urls = {r.source_url for r in chosen}
     kept = raw.where(~F.col("source_url").isin(list(urls))).count()
     assert sum(1 for r in once if r[-1] not in urls) == kept
+
+
+def test_refresh_job_with_a_rejected_report_keeps_the_landed_table(spark):
+    folder = data_dir("sf0.1")
+    with pytest.warns(UserWarning, match="rejected reports"):
+        out = jobs.refresh_reports(spark, folder)
+    raw = read_raw_prices(spark, folder)
+    assert out.count() == raw.count()
+    assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
