@@ -68,11 +68,18 @@ class _Models:
 
     @property
     def fact(self) -> DataFrame:
+        """The daily fact, stored: for queries that scan it several times."""
         return self._get("prices_daily", lambda: star.daily_fact(self.staged, self.seed))
 
+    def _fact_once(self) -> DataFrame:
+        """The fact for a single pass: the stored one if built, else its plan."""
+        if "prices_daily" in self._cache:
+            return self._cache["prices_daily"]
+        return star.daily_fact(self.staged, self.seed)
+
     @property
     def monthly(self) -> DataFrame:
-        return self._get("monthly_prices", lambda: marts.monthly_prices(self.fact))
+        return self._get("monthly_prices", lambda: marts.monthly_prices(self._fact_once()))
 
     @property
     def inflation(self) -> DataFrame:
@@ -526,11 +533,11 @@ def upsert_price_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the five models (checks not applied) under one folder, scan it,
-    and count each dataset as read back."""
+    """Write the five models (checks not applied) as datasets under one
+    folder, scan it, and count each dataset as read back."""
     work = new_work_dir(spark, "published")
-    built = publish.build_models(spark, read_raw_prices(spark, folder), _seed(spark, folder), f"{work}/build")
-    publish.write_published(built, f"{work}/published")
+    raw, seed = read_raw_prices(spark, folder), _seed(spark, folder)
+    publish.build_models(spark, raw, seed, f"{work}/published", f"{work}/scratch")
     return publish.row_counts(publish.scan_published(spark, f"{work}/published"))
 
 

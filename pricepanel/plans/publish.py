@@ -44,17 +44,24 @@ def _table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def build_models(spark: SparkSession, raw: DataFrame, seed: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Build every model from raw prices and the lookup; tables go under
-    ``work_dir`` and are registered as temporary views under their names."""
+def build_models(
+    spark: SparkSession, raw: DataFrame, seed: DataFrame, tables_dir: str, scratch_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Build every model from raw prices and the lookup.
+
+    The five table models go to ``tables_dir/<name>``; the shared monthly
+    table to ``scratch_dir`` (default: beside them). All models are also
+    registered as temporary views under their names.
+    """
+    scratch = scratch_dir or tables_dir
     staged = staging.stage_prices(raw)
-    city = _table(spark, star.city_dimension(staged, seed), f"{work_dir}/city")
-    fact = _table(spark, star.daily_fact(staged, seed), f"{work_dir}/prices_daily")
-    monthly = _table(spark, marts.monthly_prices(fact), f"{work_dir}/monthly_prices")
-    inflation = _table(spark, marts.inflation_from_monthly(monthly), f"{work_dir}/inflation")
+    city = _table(spark, star.city_dimension(staged, seed), f"{tables_dir}/city")
+    fact = _table(spark, star.daily_fact(staged, seed), f"{tables_dir}/prices_daily")
+    monthly = _table(spark, marts.monthly_prices(fact), f"{scratch}/monthly_prices")
+    inflation = _table(spark, marts.inflation_from_monthly(monthly), f"{tables_dir}/inflation")
     city_months = marts.non_metro_city_months(fact, city)
-    dispersion = _table(spark, marts.dispersion_from_city_months(city_months), f"{work_dir}/dispersion")
-    gap = _table(spark, marts.gap_from_pivot(marts.pivot_channels(monthly)), f"{work_dir}/channel_gap")
+    dispersion = _table(spark, marts.dispersion_from_city_months(city_months), f"{tables_dir}/dispersion")
+    gap = _table(spark, marts.gap_from_pivot(marts.pivot_channels(monthly)), f"{tables_dir}/channel_gap")
     models = {
         "seed": seed,
         "staging": staged,
