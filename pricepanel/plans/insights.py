@@ -250,7 +250,7 @@ def approx_distinct_cities(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) with the default parameters; the latest month is
+# Expected-result SQL (DuckDB) with the default parameters; the latest month is
 # taken over the whole mart before any channel filter.
 
 _INFL = f"({INFLATION_MART_SQL})"

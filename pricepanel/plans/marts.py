@@ -221,7 +221,7 @@ def channel_gap_mart(fact: DataFrame) -> DataFrame:
     return gap_from_pivot(pivot_channels(monthly_prices(fact)))
 
 
-# Reference SQL (DuckDB), written from the model definitions. Means of
+# Expected-result SQL (DuckDB), written from the model definitions. Means of
 # prices are exact: an integer sum of millionths over the count.
 
 

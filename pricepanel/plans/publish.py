@@ -126,7 +126,7 @@ def build_and_publish(
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-# Reference SQL (DuckDB): the row count of each published dataset.
+# Expected-result SQL (DuckDB): the row count of each published dataset.
 SCAN_PUBLISHED_SQL = f"""
 SELECT 'city' AS name, count(*) AS n_rows FROM ({star.CITY_DIMENSION_SQL})
 UNION ALL SELECT 'prices_daily', count(*) FROM ({star.DAILY_FACT_SQL})

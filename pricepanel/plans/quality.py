@@ -144,7 +144,7 @@ def series_gaps(monthly: DataFrame) -> DataFrame:
     return prev.withColumn("months_gap", gap).where(F.col("months_gap") > 1)
 
 
-# Reference SQL (DuckDB) of the check instances and diagnostics.
+# Expected-result SQL (DuckDB) of the check instances and diagnostics.
 
 CHECK_NOT_NULL_SQL = f"SELECT * FROM ({CITY_DIMENSION_SQL}) WHERE ciudad_canonical IS NULL"
 

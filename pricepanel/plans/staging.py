@@ -76,7 +76,7 @@ def stage_prices(raw: DataFrame, lo: float = PRICE_MIN, hi: float = PRICE_MAX) -
     return staged.select(*STAGED_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the input tables, stating each step's result
+# Expected-result SQL (DuckDB) over the input tables, stating each step's result
 # independently of the DataFrame code; the tests compare the two.
 
 _CLEAN_RAW_SQL = """

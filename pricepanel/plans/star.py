@@ -63,7 +63,7 @@ def daily_fact(staged: DataFrame, seed: DataFrame) -> DataFrame:
     return enriched_prices(staged, seed).select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB), written from the model definitions: the fact joins
+# Expected-result SQL (DuckDB), written from the model definitions: the fact joins
 # the dimension, as defined, rather than the lookup.
 
 CITY_DIMENSION_SQL = f"""

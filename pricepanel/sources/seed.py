@@ -12,7 +12,8 @@ from pricepanel.schemas import CITY_SEED
 
 
 def load_city_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the lookup file; empty population and metro flag are NULL."""
+    """Rows of the lookup file; an empty cell is NULL (population, metro flag
+    and names alike)."""
     return (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
@@ -34,7 +35,7 @@ def write_city_seed(seed: DataFrame, path: str) -> None:
     )
 
 
-# Reference SQL (DuckDB): loading the file gives back the lookup table as kept.
+# Expected-result SQL (DuckDB): loading the file gives back the lookup table as kept.
 LOAD_CITY_SEED_SQL = """
 SELECT estado_raw, ciudad_raw, estado_canonical, ciudad_canonical, inegi_state_code,
        inegi_municipio_code, region, population_2020, is_zona_metropolitana

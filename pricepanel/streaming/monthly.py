@@ -72,7 +72,7 @@ def run_monthly_prices(
     return query
 
 
-# Reference SQL (DuckDB): the batch result the drained stream must equal.
+# Expected-result SQL (DuckDB): the batch result the drained stream must equal.
 STREAMING_MONTHLY_PRICES_SQL = f"""
 SELECT md5(s.estado_raw || '-' || s.ciudad_raw) AS city_id, k.ciudad_canonical, s.canal,
        CAST(date_trunc('month', s.fecha) AS DATE) AS mes, count(*) AS n_obs,

@@ -1,4 +1,4 @@
-"""Result comparison helpers: Spark DataFrames against DuckDB reference SQL."""
+"""Result comparison helpers: Spark DataFrames against expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL against DuckDB over the same tables."""
+"""Every query with expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
