@@ -154,3 +154,23 @@ def test_refresh_job_with_a_rejected_report_keeps_the_landed_table(spark):
     raw = read_raw_prices(spark, folder)
     assert out.count() == raw.count()
     assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
+
+
+def test_streaming_monthly_prices_survive_restart_and_replay(spark, workdir):
+    from pricepanel.streaming.monthly import STREAMING_MONTHLY_PRICES_SQL, run_monthly_prices
+
+    folder = data_dir(SMALL)
+    staged_files = f"{workdir}/all"
+    names = _files(spark, read_table(spark, folder, "raw_prices"), staged_files, "scraped_at", 6)
+    incoming = f"{workdir}/incoming"
+    os.makedirs(incoming)
+    seed = read_city_seed(spark, folder)
+    out, state = f"{workdir}/monthly", f"{workdir}/state"
+    for part in (names[:2], names[2:]):
+        for name in part:
+            os.link(f"{staged_files}/{name}", f"{incoming}/{name}")
+        run_monthly_prices(spark, incoming, seed, out, state)
+    _drop_last_commit(state)
+    run_monthly_prices(spark, incoming, seed, out, state)
+    got = rows_of_spark(spark.read.parquet(out))
+    assert diff(got, rows_of_duck(duck(folder), STREAMING_MONTHLY_PRICES_SQL)) is None
