@@ -286,6 +286,14 @@ def city_history(
     return insights.city_history(m.fact, city, month, n, inflation=m.inflation)
 
 
+def regional_monthly_price(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.regional_monthly_price(non_metro_city_months(spark, folder))
+
+
+def price_change_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.price_change_calendar(monthly_prices(spark, folder))
+
+
 def approx_city_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_city_price_quantiles(models(spark, folder).city_months)
 
@@ -468,6 +476,16 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report address, the rows its newest fetch changed, added or removed
+    against the previous fetch."""
+    reports = _reports(spark, folder)
+    pairs = ingest.revision_pairs(reports)
+    fetches = reports.join(pairs.select("report_id"), "report_id", "left_semi")
+    parsed = _write_read(spark, extraction.parse_reports(fetches), "revision_fetches")
+    return ingest.report_revisions(pairs, parsed)
+
+
 def _landed_copy(spark: SparkSession, folder: str, work: str) -> str:
     """Land the given raw table in a store of its own under ``work``."""
     store = f"{work}/raw"

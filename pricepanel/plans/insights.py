@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import lookup_join
-from pricepanel.plans.marts import CHANNEL_GAP_MART_SQL, INFLATION_MART_SQL
+from pricepanel.plans.marts import (
+    CHANNEL_GAP_MART_SQL,
+    INFLATION_MART_SQL,
+    MONTHLY_PRICES_SQL,
+    NON_METRO_CITY_MONTHS_SQL,
+)
 from pricepanel.plans.star import CITY_DIMENSION_SQL, DAILY_FACT_SQL
 
 DEFAULT_CHANNEL = "tortillerias"
@@ -368,3 +373,56 @@ SELECT canal, CAST(date_trunc('month', fecha) AS DATE) AS mes,
        count(DISTINCT city_id) AS n_cities_approx, count(*) AS n_rows
 FROM ({DAILY_FACT_SQL}) GROUP BY ALL
 """
+
+
+def regional_monthly_price(city_months: DataFrame) -> DataFrame:
+    """Unweighted mean monthly price per region, channel and month over named
+    non-metro cities, with the number of cities averaged: the regional
+    breakdown of the national series, free of metro double counting."""
+    named = city_months.where(F.col("ciudad_canonical").isNotNull())
+    return (
+        named.groupBy("region", "canal", "mes")
+        .agg(F.avg("precio").alias("precio"), F.count_distinct("ciudad_canonical").alias("n_ciudades"))
+        .orderBy("mes", "region", "canal")
+    )
+
+
+def price_change_calendar(monthly: DataFrame) -> DataFrame:
+    """Per channel and month: how many series reported, how many changed
+    price against their previous observed month, and how many of those rose
+    or fell. Shows when price moves spread across cities."""
+    w = Window.partitionBy("city_id", "canal").orderBy("mes")
+    prev = F.lag("precio_mensual").over(w)
+    moved = monthly.select("canal", "mes", (F.col("precio_mensual") - prev).alias("_delta"))
+    d = F.col("_delta")
+    return (
+        moved.groupBy("canal", "mes")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count_if(d != 0).alias("n_changed"),
+            F.count_if(d > 0).alias("n_up"),
+            F.count_if(d < 0).alias("n_down"),
+        )
+        .orderBy("mes", "canal")
+    )
+
+
+REGIONAL_MONTHLY_PRICE_SQL = f"""
+SELECT region, canal, mes, avg(precio) AS precio, count(DISTINCT ciudad_canonical) AS n_ciudades
+FROM ({NON_METRO_CITY_MONTHS_SQL})
+WHERE ciudad_canonical IS NOT NULL
+GROUP BY region, canal, mes
+ORDER BY mes, region, canal
+"""
+
+PRICE_CHANGE_CALENDAR_SQL = f"""
+SELECT canal, mes, count(*) AS n_series, count(*) FILTER (WHERE d != 0) AS n_changed,
+       count(*) FILTER (WHERE d > 0) AS n_up, count(*) FILTER (WHERE d < 0) AS n_down
+FROM (
+    SELECT canal, mes,
+           precio_mensual - lag(precio_mensual) OVER (PARTITION BY city_id, canal ORDER BY mes) AS d
+    FROM ({MONTHLY_PRICES_SQL})
+)
+GROUP BY canal, mes
+ORDER BY mes, canal
+"""

@@ -57,6 +57,8 @@ CASES = [
     (jobs.write_raw_partitions, staging.CONFORM_TYPES_SQL),
     (jobs.scan_raw_prices, staging.CONFORM_TYPES_SQL),
     (jobs.scan_published, publish.SCAN_PUBLISHED_SQL),
+    (jobs.regional_monthly_price, insights.REGIONAL_MONTHLY_PRICE_SQL),
+    (jobs.price_change_calendar, insights.PRICE_CHANGE_CALENDAR_SQL),
 ]
 
 ORDERED = {
@@ -72,6 +74,8 @@ ORDERED = {
     jobs.most_expensive_cities,
     jobs.city_history,
     jobs.dearest_cities_with_inflation,
+    jobs.regional_monthly_price,
+    jobs.price_change_calendar,
 }
 
 # The odd tables (NULL prices, repeats, duplicate lookup keys) are larger, so
