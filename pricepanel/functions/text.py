@@ -20,7 +20,8 @@ def clean_name(col: Column | str) -> Column:
 
     Case, accents and inner spaces are kept; the function is idempotent.
     """
-    return F.trim(F.translate(F.col(col) if isinstance(col, str) else col, NBSP, " "))
+    c = F.col(col) if isinstance(col, str) else col
+    return F.trim(F.replace(c, F.lit(NBSP), F.lit(" ")))
 
 
 def is_metro(city: Column | str) -> Column:
