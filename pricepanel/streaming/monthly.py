@@ -4,13 +4,17 @@ Rows are staged and keyed by city as they arrive (a stream-static join with
 the lookup), then aggregated per city, channel and month into a count and an
 exact integer sum of price millionths. The state is kept in the checkpoint
 with no watermark: a row years late still updates its month, and the state
-is bounded by cities x months x channels, not by the number of rows. Each
-trigger rewrites the whole result table from the state, so replaying a
-batch after a restart cannot count a row twice.
+is bounded by cities x months x channels, not by the number of rows.
+
+Each trigger emits only the keys it updated, with their running totals, and
+the result table (partitioned by month) has just those months rewritten:
+kept rows of the month plus the updated keys. A batch replayed after a
+restart carries the same totals, so it cannot count a row twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +23,7 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.dates import month_start
 from pricepanel.functions.keys import city_key
 from pricepanel.functions.numbers import MICRO, micros
-from pricepanel.operators.joins import bounded_side
+from pricepanel.operators.joins import bounded_side, lookup_join
 from pricepanel.plans.staging import STAGE_PRICES_SQL, stage_prices
 from pricepanel.schemas import RAW_LANDED
 
@@ -38,6 +42,44 @@ def monthly_state(raw_stream: DataFrame, seed: DataFrame) -> DataFrame:
     )
 
 
+KEY = ["city_id", "canal", "mes"]
+
+
+def merge_monthly(spark: SparkSession, updates: DataFrame, result_dir: str, batch_id: int) -> None:
+    """Replace the updated keys in the month partitions they fall in."""
+    staged_dir = f"{result_dir}/_staging/batch={batch_id}"
+    updates.write.mode("overwrite").parquet(staged_dir)
+    batch = spark.read.parquet(staged_dir)
+    try:
+        current = spark.read.parquet(f"{result_dir}/table")
+    except AnalysisException:
+        current = None
+    merged = batch
+    if current is not None:
+        months = batch.select("mes").distinct()
+        touched = lookup_join(current, months, ["mes"], "left_semi")
+        kept = lookup_join(touched, batch.select(*KEY), KEY, "left_anti")
+        merged = kept.unionByName(batch.select(*current.columns))
+        merged_dir = f"{result_dir}/_staging/merged={batch_id}"
+        merged.write.mode("overwrite").parquet(merged_dir)
+        merged = spark.read.parquet(merged_dir)
+    (
+        merged.hint("rebalance", "mes")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("mes")
+        .parquet(f"{result_dir}/table")
+    )
+
+
+def read_monthly(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The maintained monthly table."""
+    df = spark.read.parquet(f"{result_dir}/table")
+    return df.select(
+        "city_id", "ciudad_canonical", "canal", F.col("mes").cast("date").alias("mes"), "n_obs", "precio_mensual"
+    )
+
+
 def run_monthly_prices(
     spark: SparkSession,
     source_dir: str,
@@ -48,7 +90,8 @@ def run_monthly_prices(
     available_now: bool = True,
     schema: StructType = RAW_LANDED,
 ) -> StreamingQuery:
-    """Maintain the monthly table at ``result_dir`` from raw files arriving in ``source_dir``."""
+    """Maintain the monthly table under ``result_dir`` (read it with
+    :func:`read_monthly`) from raw files arriving in ``source_dir``."""
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -56,11 +99,11 @@ def run_monthly_prices(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        merge_monthly(spark, batch, result_dir, batch_id)
 
     writer = (
         monthly_state(stream, seed)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )

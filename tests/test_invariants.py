@@ -157,7 +157,7 @@ def test_refresh_job_with_a_rejected_report_keeps_the_landed_table(spark):
 
 
 def test_streaming_monthly_prices_survive_restart_and_replay(spark, workdir):
-    from pricepanel.streaming.monthly import STREAMING_MONTHLY_PRICES_SQL, run_monthly_prices
+    from pricepanel.streaming.monthly import STREAMING_MONTHLY_PRICES_SQL, read_monthly, run_monthly_prices
 
     folder = data_dir(SMALL)
     staged_files = f"{workdir}/all"
@@ -172,5 +172,5 @@ def test_streaming_monthly_prices_survive_restart_and_replay(spark, workdir):
         run_monthly_prices(spark, incoming, seed, out, state)
     _drop_last_commit(state)
     run_monthly_prices(spark, incoming, seed, out, state)
-    got = rows_of_spark(spark.read.parquet(out))
+    got = rows_of_spark(read_monthly(spark, out))
     assert diff(got, rows_of_duck(duck(folder), STREAMING_MONTHLY_PRICES_SQL)) is None

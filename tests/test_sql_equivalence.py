@@ -122,13 +122,13 @@ def test_odd_rows(spark, cons, job, sql):
 
 def test_streaming_monthly_state_matches_batch(spark, cons, workdir):
     from pricepanel.sources.tables import read_city_seed, read_table
-    from pricepanel.streaming.monthly import run_monthly_prices
+    from pricepanel.streaming.monthly import read_monthly, run_monthly_prices
 
     folder = data_dir("sf0.001")
     raw = read_table(spark, folder, "raw_prices")
     source = f"{workdir}/incoming"
     raw.repartitionByRange(4, "scraped_at").write.parquet(source)
     run_monthly_prices(spark, source, read_city_seed(spark, folder), f"{workdir}/out", f"{workdir}/state")
-    got = rows_of_spark(spark.read.parquet(f"{workdir}/out"))
+    got = rows_of_spark(read_monthly(spark, f"{workdir}/out"))
     con = cons.setdefault("sf0.001", duck(folder))
     assert diff(got, rows_of_duck(con, monthly.STREAMING_MONTHLY_PRICES_SQL)) is None
