@@ -21,9 +21,16 @@ def weekday_sunday_zero(col: Column | str) -> Column:
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """The date, or NULL when (year, month, day) is not a real date."""
-    text = F.format_string("%d-%d-%d", year, month, day)
-    return F.when(day.isNotNull(), F.try_to_date(text, "yyyy-M-d"))
+    """The date, or NULL when (year, month, day) is not a real date.
+
+    Built from the first of the month plus ``day - 1`` after checking the
+    day against the month's length: arithmetic instead of formatting and
+    parsing a date string for every row.
+    """
+    valid_month = month.between(1, 12)
+    first = F.make_date(year, F.when(valid_month, month), F.lit(1))
+    valid_day = day.between(F.lit(1), F.dayofmonth(F.last_day(first)))
+    return F.when(valid_month & valid_day, F.date_add(first, day - 1))
 
 
 def months_between_starts(later: Column, earlier: Column) -> Column:

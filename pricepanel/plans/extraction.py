@@ -34,6 +34,9 @@ MIN_BYTES = 1000
 # without joining back to the payload table.
 REPORT_META = ["anio", "mes", "canal", "source_url", "fetched_at"]
 
+# Payload partitions per core for the HTML parsing step.
+PARSE_TASKS_PER_CORE = 2
+
 NO_TABLE = "no table"
 NO_HEADER = "no header"
 TOO_SMALL = "too small"
@@ -110,7 +113,10 @@ def extract_html_tables(
                 frame[c] = frame[c].astype("Int32")
             yield frame
 
-    payloads = reports.select("report_id", "content", *keep).repartition("report_id")
+    # Parsing costs CPU, not bytes: an explicit partition count keeps AQE from
+    # coalescing a few megabytes of payloads into one Python task.
+    spread = max(reports.sparkSession.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE, 1)
+    payloads = reports.select("report_id", "content", *keep).repartition(spread, "report_id")
     return payloads.mapInPandas(parse, schema)
 
 
