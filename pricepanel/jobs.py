@@ -93,7 +93,12 @@ class _Models:
 
     @property
     def dispersion(self) -> DataFrame:
-        return self._get("dispersion", lambda: marts.dispersion_from_city_months(self.city_months))
+        def build():
+            if "non_metro_city_months" in self._cache:
+                return marts.dispersion_from_city_months(self._cache["non_metro_city_months"])
+            return marts.dispersion_mart(self._fact_once(), self.city)
+
+        return self._get("dispersion", build)
 
     @property
     def gap(self) -> DataFrame:
