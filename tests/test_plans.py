@@ -69,3 +69,24 @@ def test_partition_filters_prune_the_raw_store(spark, workdir):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(anio" in text
     assert "(anio#" in text and "= 2020)" in text and "(canal#" in text
+
+
+def test_lookup_join_beyond_the_bound_gives_the_same_rows(spark):
+    from pricepanel.operators.joins import lookup_join
+
+    folder = data_dir(SMALL)
+    staged = staging.stage_prices(read_raw_prices(spark, folder))
+    seed = read_city_seed(spark, folder)
+    pair = ["estado_raw", "ciudad_raw"]
+    hinted = lookup_join(staged, seed, pair, "left")
+    unbounded = lookup_join(staged, seed, pair, "left", max_rows=0)
+    def logical(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("extended")
+        return out.getvalue().split("== Physical Plan ==")[0]
+
+    assert "strategy=broadcast" in logical(hinted)
+    assert "strategy=broadcast" not in logical(unbounded)
+    assert hinted.exceptAll(unbounded).count() == 0 and unbounded.exceptAll(hinted).count() == 0
+    assert hinted.count() == unbounded.count()
