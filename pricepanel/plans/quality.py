@@ -62,16 +62,20 @@ DECLARED_CHECKS = [
 
 
 def _row_check_counts(model: str, df: DataFrame, specs: list) -> DataFrame:
-    """All not-null and between checks of one model in a single pass."""
+    """All not-null, between and accepted-values checks of one model in a
+    single pass; an accepted-values failure count is the number of distinct
+    values outside the list, the rows its check returns."""
     aggs = []
     for _, check, column, args in specs:
         c = F.col(column)
         if check == "not_null":
-            cond = c.isNull()
-        else:
+            agg = F.count_if(c.isNull())
+        elif check == "between":
             lo, hi = args
-            cond = c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
-        aggs.append(F.count_if(cond).cast("bigint").alias(f"{check}|{column}"))
+            agg = F.count_if(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi))))
+        else:
+            agg = F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(args)), c))
+        aggs.append(agg.cast("bigint").alias(f"{check}|{column}"))
     wide = df.agg(*aggs)
     stack = ", ".join(f"'{check}', '{column}', `{check}|{column}`" for _, check, column, _ in specs)
     return wide.selectExpr(
@@ -89,14 +93,14 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared check: model, check, column and failure count.
 
     ``models`` maps seed, staging, city, prices_daily, inflation, dispersion
-    and channel_gap to their DataFrames. Row checks of a model share one scan;
-    key checks are grouped counts.
+    and channel_gap to their DataFrames. Row and accepted-values checks of a
+    model share one scan; key checks are grouped counts.
     """
     parts = []
     order = {(m, c, col): i for i, (m, c, col, _) in enumerate(DECLARED_CHECKS)}
     for model in dict.fromkeys(m for m, *_ in DECLARED_CHECKS):
         specs = [s for s in DECLARED_CHECKS if s[0] == model]
-        row_specs = [s for s in specs if s[1] in ("not_null", "between")]
+        row_specs = [s for s in specs if s[1] in ("not_null", "between", "accepted_values")]
         df = models[model]
         if row_specs:
             parts.append(_row_check_counts(model, df, row_specs))
@@ -105,8 +109,6 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
                 v = checks.check_unique(df, column)
             elif check == "unique_combination":
                 v = checks.check_unique_combination(df, column.split(","))
-            elif check == "accepted_values":
-                v = checks.check_accepted_values(df, column, args)
             elif check == "relationship":
                 parent, field = args
                 v = checks.check_relationship(df, column, models[parent], field)

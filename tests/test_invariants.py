@@ -174,3 +174,37 @@ def test_streaming_monthly_prices_survive_restart_and_replay(spark, workdir):
     run_monthly_prices(spark, incoming, seed, out, state)
     got = rows_of_spark(read_monthly(spark, out))
     assert diff(got, rows_of_duck(duck(folder), STREAMING_MONTHLY_PRICES_SQL)) is None
+
+
+def test_quality_report_counts_equal_check_results(spark):
+    from pricepanel.operators import checks
+    from pricepanel.plans import quality
+
+    m = jobs.models(spark, data_dir("odd"))
+    models = {
+        "seed": m.seed,
+        "staging": m.staged,
+        "city": m.city,
+        "prices_daily": m.fact,
+        "inflation": m.inflation,
+        "dispersion": m.dispersion,
+        "channel_gap": m.gap,
+    }
+    report = {(r.model, r.check, r.column): r.failures for r in quality.quality_report(models).collect()}
+    assert len(report) == 38
+    for model, check, column, args in quality.DECLARED_CHECKS:
+        df = models[model]
+        if check == "not_null":
+            v = checks.check_not_null(df, column)
+        elif check == "unique":
+            v = checks.check_unique(df, column)
+        elif check == "unique_combination":
+            v = checks.check_unique_combination(df, column.split(","))
+        elif check == "accepted_values":
+            v = checks.check_accepted_values(df, column, args)
+        elif check == "relationship":
+            v = checks.check_relationship(df, column, models[args[0]], args[1])
+        else:
+            v = checks.check_between(df, column, *args)
+        assert report[(model, check, column)] == v.count(), (model, check, column)
+    assert report[("seed", "unique_combination", "estado_raw,ciudad_raw")] == 2
