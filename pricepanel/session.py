@@ -9,8 +9,10 @@ a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give executors this package, so Python functions that Spark sends them can import it.
+
+    Safe to call before every job that runs Python on executors: the archive
+    is made and added once per Spark application.
+    """
+    sc = spark.sparkContext
+    if any(os.path.basename(f) == "pricepanel.zip" for f in sc.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pricepanel-code-"), "pricepanel.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
