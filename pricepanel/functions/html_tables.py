@@ -25,12 +25,13 @@ _SKIPPED = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", re.S | re.I)
 _TOKEN = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 _SPAN_ATTR = re.compile(r"""\b(colspan|rowspan)\s*=\s*["']?\s*([0-9]+)""", re.I)
 _ASCII_SPACE = re.compile(r"[ \t\n\r\f\v]+")
-MAX_SPAN = 1000
+_BODY = re.compile(rb"<body\b", re.I)
 
 
 def decode_payload(content: bytes) -> str:
     """Decode by the declared charset, else UTF-8, else Windows-1252."""
-    m = _CHARSET.search(content[:4096])
+    body = _BODY.search(content)
+    m = _CHARSET.search(content, 0, body.start() if body else len(content))
     if m:
         try:
             return content.decode(m.group(1).decode("ascii"))
@@ -45,7 +46,7 @@ def decode_payload(content: bytes) -> str:
 def _spans(attrs: str) -> tuple[int, int]:
     col = row = 1
     for name, value in _SPAN_ATTR.findall(attrs):
-        n = min(max(int(value), 1), MAX_SPAN)
+        n = max(int(value), 1)
         if name.lower() == "colspan":
             col = n
         else:
@@ -127,7 +128,7 @@ def _layout(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | No
                 col += 1
             for c in range(col, col + colspan):
                 out[c] = text
-                for below in range(1, rowspan):
+                for below in range(1, min(rowspan, len(rows) - r)):
                     pending[(r + below, c)] = text
             col += colspan
         for key in [k for k in pending if k[0] == r]:

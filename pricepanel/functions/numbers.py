@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 MICRO = 1_000_000.0
 
-# Prices at or above this are summed as doubles: their millionths would
-# overflow a 64-bit integer sum.
-EXACT_LIMIT = 1e9
-
 # A number as printed in a report: optional sign, digits with optional ','
 # thousands separators, optional fraction.
-PRICE_TEXT = r"^[+-]?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?$|^[+-]?\.[0-9]+$"
+PRICE_TEXT = r"^[+-]?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?$"
 
 
 def micros(price: Column | str) -> Column:
@@ -31,16 +27,26 @@ def micros(price: Column | str) -> Column:
 
 
 def exact_mean(price: Column | str) -> Column:
-    """Aggregate: mean of the non-NULL prices, each rounded to millionths.
+    """Aggregate: mean of the non-NULL staged prices, each rounded to millionths.
 
     NULL when every price is NULL. Works with partial (map-side) aggregation
-    because it is a ratio of a sum and a count.
+    because it is a ratio of a sum and a count. The 64-bit sum suits prices
+    within the staged range; see :func:`exact_mean_unbounded` for others.
     """
     p = F.col(price) if isinstance(price, str) else price
-    small = F.abs(p) < F.lit(EXACT_LIMIT)
-    n = F.count(p)
-    exact = F.sum(micros(F.when(small, p))).cast("double") / (n.cast("double") * F.lit(MICRO))
-    return F.when(F.max(F.abs(p)) < F.lit(EXACT_LIMIT), exact).otherwise(F.avg(p))
+    return mean_of(F.sum(micros(p)), F.count(p))
+
+
+def mean_of(total: Column, n: Column) -> Column:
+    """The mean of ``n`` prices whose millionths add up to ``total``."""
+    return F.when(n > 0, total.cast("double") / (n.cast("double") * F.lit(MICRO)))
+
+
+def exact_mean_unbounded(price: Column | str) -> Column:
+    """:func:`exact_mean` for prices as printed, however large: the sum has 38 digits."""
+    p = F.col(price) if isinstance(price, str) else price
+    whole = F.round(p * F.lit(MICRO)).cast("decimal(38,0)")
+    return mean_of(F.sum(whole), F.count(p))
 
 
 def parse_price(text: Column | str) -> Column:

@@ -9,7 +9,6 @@ queries start from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from datetime import date
 
@@ -71,7 +70,7 @@ class _Models:
         """The daily fact, stored: for queries that scan it several times."""
         return self._get("prices_daily", lambda: star.daily_fact(self.staged, self.seed))
 
-    def _fact_once(self) -> DataFrame:
+    def fact_once(self) -> DataFrame:
         """The fact for a single pass: the stored one if built, else its plan."""
         if "prices_daily" in self._cache:
             return self._cache["prices_daily"]
@@ -79,7 +78,7 @@ class _Models:
 
     @property
     def monthly(self) -> DataFrame:
-        return self._get("monthly_prices", lambda: marts.monthly_prices(self._fact_once()))
+        return self._get("monthly_prices", lambda: marts.monthly_prices(self.fact_once()))
 
     @property
     def inflation(self) -> DataFrame:
@@ -88,7 +87,7 @@ class _Models:
     @property
     def city_months(self) -> DataFrame:
         return self._get(
-            "non_metro_city_months", lambda: marts.non_metro_city_months(self.fact, self.city)
+            "non_metro_city_months", lambda: marts.non_metro_city_months(self.fact_once(), self.city)
         )
 
     @property
@@ -96,7 +95,7 @@ class _Models:
         def build():
             if "non_metro_city_months" in self._cache:
                 return marts.dispersion_from_city_months(self._cache["non_metro_city_months"])
-            return marts.dispersion_mart(self._fact_once(), self.city)
+            return marts.dispersion_mart(self.fact_once(), self.city)
 
         return self._get("dispersion", build)
 
@@ -288,7 +287,9 @@ def city_history(
     n: int | None = None,
 ) -> DataFrame:
     m = models(spark, folder)
-    return insights.city_history(m.fact, city, month, n, inflation=m.inflation)
+    # The fact's plan, so a city or month filter reaches the raw scan.
+    inflation = m.inflation if city is None else None
+    return insights.city_history(m.fact_once(), city, month, n, inflation=inflation)
 
 
 def regional_monthly_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +305,7 @@ def approx_city_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.approx_distinct_cities(models(spark, folder).fact)
+    return insights.approx_distinct_cities(models(spark, folder).fact_once())
 
 
 # ---------------------------------------------------------------- checks
@@ -328,7 +329,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return checks.check_relationship(m.fact, "city_id", m.city, "city_id")
+    return checks.check_relationship(m.fact_once(), "city_id", m.city, "city_id")
 
 
 def check_between(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,16 +508,12 @@ def refresh_reports(
     """Land ``raw_prices``, then refresh the chosen months from the payloads;
     returns the landed table after the run.
 
-    When a chosen report would be rejected the refresh writes nothing: the
-    failing report ids are reported as a warning and the landed table is
-    returned exactly as it was.
+    When a chosen report would be rejected the run fails with the report ids
+    and leaves the landed table as it was.
     """
     work = new_work_dir(spark, "refresh")
     store = _landed_copy(spark, folder, work)
-    try:
-        ingest.refresh_reports(spark, _reports(spark, folder), store, f"{work}/run", months, channels)
-    except ingest.RejectedReports as failed:
-        warnings.warn(f"refresh skipped, {failed}", stacklevel=2)
+    ingest.refresh_reports(spark, _reports(spark, folder), store, f"{work}/run", months, channels)
     return raw_store.scan_raw_prices(spark, store)
 
 

@@ -19,8 +19,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def bounded_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def lookup_join(

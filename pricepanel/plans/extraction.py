@@ -22,10 +22,11 @@ from pyspark.sql.types import StructField, StructType
 
 from pricepanel.functions.dates import date_from_parts
 from pricepanel.functions.html_tables import extract_tables
-from pricepanel.functions.numbers import exact_mean, parse_price
+from pricepanel.functions.numbers import exact_mean_unbounded, parse_price
 from pricepanel.functions.text import NOTE_ROW_PATTERN, strip_blank
 from pricepanel.operators.ordered import drop_last_match, fill_down, label_runs
 from pricepanel.schemas import PRICE_REPORTS, RAW_COLUMNS, REPORT_GRID
+from pricepanel.session import ship_package
 
 # Payloads smaller than this are "no data" pages.
 MIN_BYTES = 1000
@@ -36,6 +37,7 @@ REPORT_META = ["anio", "mes", "canal", "source_url", "fetched_at"]
 
 # Payload partitions per core for the HTML parsing step.
 PARSE_TASKS_PER_CORE = 2
+PAYLOADS_PER_FRAME = 64
 
 NO_TABLE = "no table"
 NO_HEADER = "no header"
@@ -88,7 +90,13 @@ def extract_html_tables(
     schema = _grid_schema(keep, reports.schema if keep else PRICE_REPORTS)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # A few payloads at a time: their cells as Python objects take far more room.
+        parts = (
+            batch.iloc[at : at + PAYLOADS_PER_FRAME]
+            for batch in batches
+            for at in range(0, len(batch), PAYLOADS_PER_FRAME)
+        )
+        for batch in parts:
             out: dict[str, list] = {f.name: [] for f in schema.fields}
             for rec in batch.itertuples(index=False):
                 content = bytes(rec.content) if rec.content is not None else b""
@@ -114,8 +122,14 @@ def extract_html_tables(
             yield frame
 
     # Parsing costs CPU, not bytes: an explicit partition count keeps AQE from
-    # coalescing a few megabytes of payloads into one Python task.
-    spread = max(reports.sparkSession.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE, 1)
+    # coalescing a few megabytes of payloads into one Python task. Deployments
+    # size the shuffle partitions by their data, so large inputs get those.
+    spark = reports.sparkSession
+    ship_package(spark)
+    spread = max(
+        spark.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
     payloads = reports.select("report_id", "content", *keep).repartition(spread, "report_id")
     return payloads.mapInPandas(parse, schema)
 
@@ -263,7 +277,7 @@ def average_duplicates(long: DataFrame) -> DataFrame:
         keys.append("error")
         named = named | _is_error()
     return long.where(named).groupBy(*keys).agg(
-        exact_mean("precio_kg").alias("precio_kg"), F.max("scraped_at").alias("scraped_at")
+        exact_mean_unbounded("precio_kg").alias("precio_kg"), F.max("scraped_at").alias("scraped_at")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import month_start
-from pricepanel.functions.numbers import exact_mean, safe_ratio
+from pricepanel.functions.numbers import exact_mean, mean_of, micros, safe_ratio
 from pricepanel.operators.joins import lookup_join
 from pricepanel.plans.star import CITY_DIMENSION_SQL, DAILY_FACT_SQL
 from pricepanel.schemas import CITY_ATTRIBUTES, DISPERSION_COLUMNS, GAP_COLUMNS, INFLATION_COLUMNS
@@ -33,11 +33,19 @@ def monthly_prices(fact: DataFrame) -> DataFrame:
     """One exact mean price per city, channel and month (``mes`` = first day).
 
     Repeated fact rows count each time. The names are the city's, NULL for
-    cities missing from the lookup.
+    cities missing from the lookup; where the lookup names a city twice, the
+    names first in order are taken. Sums per name are small, so settling the
+    names afterwards moves little data.
     """
-    return fact.groupBy(
+    per_name = fact.groupBy(
         "city_id", *CITY_ATTRIBUTES, "canal", month_start("fecha").alias("mes")
-    ).agg(exact_mean("precio_kg").alias("precio_mensual"))
+    ).agg(F.sum(micros("precio_kg")).alias("total"), F.count("precio_kg").alias("n"))
+    names = F.struct(F.isnull(CITY_ATTRIBUTES[0]).alias("unnamed"), *CITY_ATTRIBUTES)
+    return (
+        per_name.groupBy("city_id", "canal", "mes")
+        .agg(F.min(names).alias("names"), mean_of(F.sum("total"), F.sum("n")).alias("precio_mensual"))
+        .select("city_id", *[f"names.{c}" for c in CITY_ATTRIBUTES], "canal", "mes", "precio_mensual")
+    )
 
 
 def _changed(price: str, w) -> Column:

@@ -23,7 +23,7 @@ from pricepanel.operators.joins import lookup_join
 from pricepanel.plans import extraction
 from pricepanel.plans.staging import conform_types
 from pricepanel.schemas import PRICE_REPORTS, RAW_COLUMNS, RAW_LANDED
-from pricepanel.sources.raw_store import PARTITION_COLUMNS, write_raw_partitions
+from pricepanel.sources.raw_store import PARTITION_COLUMNS, read_if_present, write_raw_partitions
 
 
 class ReportLog:
@@ -44,7 +44,10 @@ class ReportLog:
             .parquet(self.log_root)
         )
         touched = rows.select(*PARTITION_COLUMNS).distinct()
-        log = self.spark.read.parquet(self.log_root)
+        log = read_if_present(lambda: self.spark.read.parquet(self.log_root))
+        if log is None:
+            # No report has been accepted yet.
+            return
         in_touched = lookup_join(log, touched, PARTITION_COLUMNS, "left_semi")
         # Newest version per report: a map-side-combined aggregate, so a report
         # holding a large share of the rows is never gathered into one task.

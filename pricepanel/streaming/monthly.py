@@ -14,7 +14,6 @@ restart carries the same totals, so it cannot count a row twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,19 +25,27 @@ from pricepanel.functions.numbers import MICRO, micros
 from pricepanel.operators.joins import bounded_side, lookup_join
 from pricepanel.plans.staging import STAGE_PRICES_SQL, stage_prices
 from pricepanel.schemas import RAW_LANDED
+from pricepanel.sources.raw_store import finish_swap, merged_path, note_swap, read_if_present
 
 
-def monthly_state(raw_stream: DataFrame, seed: DataFrame) -> DataFrame:
-    """Streaming aggregate: n_obs and the exact monthly mean per city, channel and month."""
-    names = seed.groupBy("estado_raw", "ciudad_raw").agg(F.min("ciudad_canonical").alias("ciudad_canonical"))
+def monthly_state(raw_stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: n_obs and the exact monthly mean per city, channel and month.
+
+    Keyed by the city's id alone, so a corrected name never starts a second total.
+    """
     staged = stage_prices(raw_stream).withColumn("city_id", city_key())
-    keyed = staged.join(bounded_side(names), ["estado_raw", "ciudad_raw"], "left")
-    agg = keyed.groupBy("city_id", "ciudad_canonical", "canal", month_start("fecha").alias("mes")).agg(
+    agg = staged.groupBy("city_id", "canal", month_start("fecha").alias("mes")).agg(
         F.count("*").alias("n_obs"), F.sum(micros("precio_kg")).alias("_micros")
     )
     mean = F.col("_micros").cast("double") / (F.col("n_obs").cast("double") * F.lit(MICRO))
-    return agg.select(
-        "city_id", "ciudad_canonical", "canal", "mes", F.col("n_obs").cast("bigint"), mean.alias("precio_mensual")
+    return agg.select("city_id", "canal", "mes", F.col("n_obs").cast("bigint"), mean.alias("precio_mensual"))
+
+
+def name_cities(months: DataFrame, seed: DataFrame) -> DataFrame:
+    """Add the lookup's name of each city, NULL where it has none."""
+    names = seed.groupBy(city_key().alias("city_id")).agg(F.min("ciudad_canonical").alias("ciudad_canonical"))
+    return months.join(bounded_side(names), "city_id", "left").select(
+        "city_id", "ciudad_canonical", "canal", "mes", "n_obs", "precio_mensual"
     )
 
 
@@ -50,25 +57,29 @@ def merge_monthly(spark: SparkSession, updates: DataFrame, result_dir: str, batc
     staged_dir = f"{result_dir}/_staging/batch={batch_id}"
     updates.write.mode("overwrite").parquet(staged_dir)
     batch = spark.read.parquet(staged_dir)
-    try:
-        current = spark.read.parquet(f"{result_dir}/table")
-    except AnalysisException:
-        current = None
-    merged = batch
-    if current is not None:
+    table = f"{result_dir}/table"
+    finish_swap(spark, table, write_months)
+    current = read_if_present(lambda: spark.read.parquet(table))
+    if current is None:
+        write_months(batch, table)
+    else:
         months = batch.select("mes").distinct()
         touched = lookup_join(current, months, ["mes"], "left_semi")
         kept = lookup_join(touched, batch.select(*KEY), KEY, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns))
-        merged_dir = f"{result_dir}/_staging/merged={batch_id}"
-        merged.write.mode("overwrite").parquet(merged_dir)
-        merged = spark.read.parquet(merged_dir)
+        merged.write.mode("overwrite").parquet(merged_path(table))
+        note_swap(spark, table, True)
+        finish_swap(spark, table, write_months)
+
+
+def write_months(rows: DataFrame, table: str) -> None:
+    """Replace the month partitions that ``rows`` fall in."""
     (
-        merged.hint("rebalance", "mes")
+        rows.hint("rebalance", "mes")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("mes")
-        .parquet(f"{result_dir}/table")
+        .parquet(table)
     )
 
 
@@ -99,10 +110,10 @@ def run_monthly_prices(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_monthly(spark, batch, result_dir, batch_id)
+        merge_monthly(spark, name_cities(batch, seed), result_dir, batch_id)
 
     writer = (
-        monthly_state(stream, seed)
+        monthly_state(stream)
         .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel import jobs
-from pricepanel.plans import extraction, marts, staging, star
+from pricepanel.plans import extraction, ingest, marts, staging, star
 from pricepanel.sources import raw_store
 from pricepanel.sources.tables import read_city_seed, read_price_reports, read_raw_prices, read_table
 from pricepanel.streaming.landing import ingest_report_stream, land_raw_stream
@@ -41,7 +41,6 @@ def test_upsert_twice_equals_once(spark, workdir):
 
 def test_backfill_rerun_changes_nothing(spark, workdir):
     reports = read_price_reports(spark, data_dir(SMALL))
-    from pricepanel.plans import ingest
 
     store = f"{workdir}/raw"
     ingest.ingest_reports(spark, reports, store, f"{workdir}/a")
@@ -147,13 +146,9 @@ def test_refresh_default_is_latest_month_and_idempotent(spark):
     assert sum(1 for r in once if r[-1] not in urls) == kept
 
 
-def test_refresh_job_with_a_rejected_report_keeps_the_landed_table(spark):
-    folder = data_dir("sf0.1")
-    with pytest.warns(UserWarning, match="rejected reports"):
-        out = jobs.refresh_reports(spark, folder)
-    raw = read_raw_prices(spark, folder)
-    assert out.count() == raw.count()
-    assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
+def test_refresh_job_with_a_rejected_report_fails(spark):
+    with pytest.raises(ingest.RejectedReports, match="rejected reports"):
+        jobs.refresh_reports(spark, data_dir("sf0.1"))
 
 
 def test_streaming_monthly_prices_survive_restart_and_replay(spark, workdir):
