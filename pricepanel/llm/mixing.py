@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.words import WORD, WORD_PATTERN, mix
-from pricepanel.session import ship_package
+from pricepanel.session import new_work_dir, ship_package
 
 BLOCK_WORDS = 2048
 WEIGHTS = (1, 2, 3)
@@ -218,7 +218,12 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS,
     last, and other columns are ignored. The mix takes each source's target to
     the word.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string"), word_count(F.col("text")).alias("size"))
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "document-sizes")
+    docs.select(
+        "doc_id", F.col("source").cast("string"), word_count(F.col("text")).alias("size")
+    ).write.parquet(folder)
+    sized = spark.read.parquet(folder)
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
     totals = totals.persist()
     plan = source_plan(totals, block_words, weights, most)
@@ -227,11 +232,11 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS,
     placed = place_documents(sized, plan, n_docs)
     taken = (
         block_pieces(placed, block_words)
-        .join(slot_table(docs.sparkSession, plan, block_words), ["source_no", "block"])
+        .join(slot_table(spark, plan, block_words), ["source_no", "block"])
         .groupBy("source_no", "at")
         .agg(F.sum(taken_words()).alias("taken"))
     )
-    shares = docs.sparkSession.createDataFrame(
+    shares = spark.createDataFrame(
         [(p["source_no"], p["source_size"], float(p["target"])) for p in plan],
         "source_no int, source_size long, target double",
     )
