@@ -97,10 +97,10 @@ def fingerprint_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_runs(places: DataFrame) -> DataFrame:
-    """``doc_key`` and the ``runs`` of its lines, as (first, end), that repeat earlier ones."""
+def first_places(places: DataFrame) -> DataFrame:
+    """The first place of every fingerprint that stands in more than one."""
     place = F.struct("doc_id", "doc_key", "line")
-    firsts = (
+    return (
         places.groupBy("fingerprint")
         .agg(
             F.min(F.struct("doc_id", "doc_key", "line", "before", "around")).alias("first"),
@@ -109,6 +109,11 @@ def repeated_runs(places: DataFrame) -> DataFrame:
         .where(~F.struct("first.doc_id", "first.doc_key", "first.line").eqNullSafe(F.col("last")))
         .drop("last")
     )
+
+
+def repeated_runs(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``doc_key`` and the ``runs`` of its lines, as (first, end), that repeat earlier ones."""
+    place = F.struct("doc_id", "doc_key", "line")
     later = places.join(firsts, "fingerprint").where(
         ~place.eqNullSafe(F.struct("first.doc_id", "first.doc_key", "first.line"))
     )
@@ -167,8 +172,11 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "line-fingerprints")
-    fingerprint_places(docs).write.parquet(folder)
-    runs = repeated_runs(spark.read.parquet(folder))
+    fingerprint_places(docs).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    # Joined as a table of its own, so Spark can split the places of a very frequent line.
+    first_places(places).write.parquet(f"{folder}/firsts")
+    runs = repeated_runs(places, spark.read.parquet(f"{folder}/firsts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
