@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,11 +32,12 @@ MAGIC = b"IDS8b\0\0\1"
 TAIL = struct.Struct("<QQ8s")
 
 # Ids of words already seen are kept per Python worker, up to this many words.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 1_500_000
 
 # The split rule for which ids of space-led words can be looked up one by one.
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 WORD_START = re.compile(r" (?=\S)")
+MARKS = string.punctuation.replace("'", "")
 
 
 class Encoder:
@@ -66,18 +69,35 @@ class Encoder:
         if not self.by_word or any(token in text for token in self.added):
             return self._ids([text])[0]
         first, *rest = WORD_START.split(text)
-        words = [first, *[" " + word for word in rest]]
-        new = [word for word in set(words) if word not in self.ids]
+        new = set(rest).difference(self.ids)
         if new:
             if len(self.ids) + len(new) > MAX_REMEMBERED:
                 self.ids.clear()
-                new = list(set(words))
-            self.ids.update(zip(new, self._ids(new)))
-        return b"".join(map(self.ids.__getitem__, words))
+                new = set(rest)
+            self._learn(new)
+        return self._ids([first])[0] + b"".join(map(self.ids.__getitem__, rest))
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that follow a space.
+
+        Punctuation after letters is split off by the tokenizer too, so a word
+        is encoded once however it is punctuated.
+        """
+        parts = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            parts[word] = (letters, word[len(letters) :]) if letters.isalpha() else (word, "")
+        new = [w for w in {letters for letters, _ in parts.values()} if w not in self.ids]
+        known = dict(zip(new, self._ids([" " + word for word in new])))
+        tails = list({tail for _, tail in parts.values()})
+        after = dict(zip(tails, self._ids(tails)))
+        self.ids.update(known)
+        for word, (letters, tail) in parts.items():
+            self.ids[word] = (known.get(letters) or self.ids[letters]) + after[tail]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
 
 _ENCODERS: dict[int, Encoder] = {}
