@@ -20,6 +20,7 @@ from pricepanel.plans import extraction, ingest, insights, marts, publish, quali
 from pricepanel.schemas import REPORT_GRID
 from pricepanel.session import new_work_dir
 from pricepanel.sources import raw_store
+from pricepanel.sources import reports as report_list
 from pricepanel.sources.tables import read_city_seed, read_price_reports, read_raw_prices
 
 
@@ -517,6 +518,27 @@ def refresh_reports(
     return raw_store.scan_raw_prices(spark, store)
 
 
+def report_manifest(
+    spark: SparkSession,
+    folder: str,
+    as_of: date | None = None,
+    from_year: int | None = None,
+    to_year: int | None = None,
+    channels: Sequence[str] = ingest.CHANNELS,
+) -> DataFrame:
+    """Every monthly report of every known zone that should exist by ``as_of``
+    (default: the day of the latest fetch), with the address to fetch it from."""
+    known = _reports(spark, folder)
+    latest, first = known.agg(F.to_date(F.max("fetched_at")), F.min("anio")).first()
+    as_of = as_of or latest or date(1970, 1, 1)
+    first_year = from_year or first or as_of.year
+    zones = known.select("zona").distinct()
+    manifest = report_list.report_manifest(
+        spark, report_list.REPORT_PAGE, first_year, to_year or as_of.year, as_of, channels, zones
+    )
+    return manifest.select("zona", "anio", "mes", "canal", "source_url")
+
+
 def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.missing_reports(_reports(spark, folder))
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Channel codes used in report addresses.
 CHANNEL_CODES = {"tortillerias": 1, "autoservicios": 2, "todos": 3}
 
+# The page of the service that serves monthly reports.
+REPORT_PAGE = "https://reportes.example.invalid/precios/MesPorDia.asp"
+
 
 def report_address(base_url: str, anio: Column, mes: Column, canal: Column, zona: Column) -> Column:
     """The address of one monthly report, as the service prints it."""
@@ -36,20 +39,18 @@ def report_manifest(
     to_year: int,
     as_of: dt.date,
     channels: Sequence[str] = ("tortillerias", "autoservicios"),
-    zones: Sequence[int] = (0,),
+    zones: Sequence[int] | DataFrame = (0,),
 ) -> DataFrame:
     """Expected reports: every month of the years, inclusive, for each channel
     and zone, without months after ``as_of`` in its own year (later years
-    are not clipped). Columns: anio, mes, canal, zona, source_url."""
-    years = spark.range(from_year, to_year + 1).select(F.col("id").cast("int").alias("anio"))
-    grid = years.select(
-        "anio",
-        F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mes"),
-    ).select(
-        "anio",
-        "mes",
-        F.explode(F.array(*[F.lit(c) for c in channels])).alias("canal"),
-        F.explode(F.array(*[F.lit(z).cast("bigint") for z in zones])).alias("zona"),
+    are not clipped). ``zones`` is a list or a table with a column ``zona``.
+    Columns: anio, mes, canal, zona, source_url."""
+    if not isinstance(zones, DataFrame):
+        zones = spark.createDataFrame([(int(z),) for z in zones], "zona bigint")
+    grid = (
+        zones.select("zona", F.explode(F.sequence(F.lit(from_year), F.lit(to_year))).alias("anio"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mes"))
+        .select("anio", "mes", F.explode(F.array(*[F.lit(c) for c in channels])).alias("canal"), "zona")
     )
     clipped = grid.where(~((F.col("anio") == as_of.year) & (F.col("mes") > as_of.month)))
     return clipped.withColumn(

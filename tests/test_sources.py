@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pricepanel import jobs
 from pricepanel.sources.reports import report_manifest
 from pricepanel.sources.seed import load_city_seed, write_city_seed
 from pricepanel.sources.tables import read_city_seed, read_price_reports
@@ -53,3 +54,15 @@ def test_manifest_clips_only_the_as_of_year(spark):
     assert counts == {2023: 24, 2024: 6, 2025: 24}
     [url] = m.where("anio = 2024 AND mes = 3 AND canal = 'autoservicios'").select("source_url").first()
     assert "prod=2&dqMesMes=3&dqAnioMes=2024" in url
+
+
+def test_manifest_job_lists_every_fetched_report_up_to_its_day(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.report_manifest(spark, folder).collect()
+    listed = {r["source_url"] for r in rows}
+    fetched = read_price_reports(spark, folder)
+    last = fetched.agg(F.max("fetched_at")).first()[0]
+    assert len(listed) == len(rows)
+    assert not any((r["anio"], r["mes"]) > (last.year, last.month) for r in rows)
+    shops = fetched.where(F.col("canal") != "todos").select("source_url").distinct().collect()
+    assert {r["source_url"] for r in shops} <= listed
