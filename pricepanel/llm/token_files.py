@@ -40,6 +40,63 @@ WORD_START = re.compile(r" (?=\S)")
 MARKS = string.punctuation.replace("'", "")
 
 
+# Byte-level vocabularies write every byte as one visible character: bytes that
+# are visible Latin-1 characters as themselves, the others as those from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+VISIBLE_BYTES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+SPACE = " ".translate(VISIBLE_BYTES)
+
+
+class WordIds(dict):
+    """Ids of words that follow a space, looked up by word and learnt when first asked for.
+
+    The tokenizer's split rule keeps a word of letters whole, parts it from
+    the punctuation after it, and makes a lone line break between two words a
+    token of its own. So such a word goes straight to the tokenizer's model,
+    once however it is punctuated; any other goes through all its steps. A key
+    that starts with a line break is a word that follows that instead.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.always = {"": b"", "\n": whole_ids(tokenizer, "\n")}
+        self.marks = dict(self.always)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) + len(self.marks) > MAX_REMEMBERED:
+            self.clear()
+            self.marks = dict(self.always)
+        before, _, after = word.rpartition("\n")
+        if before and after and not before[-1].isspace() and not after[0].isspace():
+            found = self[before] + self["\n" + after]
+        else:
+            found = self._learn(word)
+        self[word] = found
+        return found
+
+    def _learn(self, word: str) -> bytes:
+        lead, space = ("\n", "") if word[0] == "\n" else ("", SPACE)
+        letters = word[len(lead) :].rstrip(MARKS)
+        # Later characters are left out: Unicode versions differ in which are letters.
+        if not letters.isalpha() or max(letters) > "\u07ff":
+            return whole_ids(self.tokenizer, word if lead else " " + word)
+        marks = word[len(lead) + len(letters) :]
+        if marks:
+            if marks not in self.marks:
+                self.marks[marks] = whole_ids(self.tokenizer, marks)
+            return self[lead + letters] + self.marks[marks]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(VISIBLE_BYTES)
+        return self.marks[lead] + array("I", [t.id for t in self.tokenize(space + letters)]).tobytes()
+
+
+def whole_ids(tokenizer, text: str) -> bytes:
+    """Ids of a text by all steps of the tokenizer."""
+    (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", found.ids).tobytes()
+
+
 class Encoder:
     """A tokenizer that remembers the ids of words.
 
@@ -62,42 +119,14 @@ class Encoder:
             and not spec.get("padding")
         )
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
-        self.ids: dict[str, bytes] = {}
+        self.words = WordIds(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if not self.by_word or any(token in text for token in self.added):
-            return self._ids([text])[0]
+            return whole_ids(self.tokenizer, text)
         first, *rest = WORD_START.split(text)
-        new = set(rest).difference(self.ids)
-        if new:
-            if len(self.ids) + len(new) > MAX_REMEMBERED:
-                self.ids.clear()
-                new = set(rest)
-            self._learn(new)
-        return self._ids([first])[0] + b"".join(map(self.ids.__getitem__, rest))
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words that follow a space.
-
-        Punctuation after letters is split off by the tokenizer too, so a word
-        is encoded once however it is punctuated.
-        """
-        parts = {}
-        for word in words:
-            letters = word.rstrip(MARKS)
-            parts[word] = (letters, word[len(letters) :]) if letters.isalpha() else (word, "")
-        new = [w for w in {letters for letters, _ in parts.values()} if w not in self.ids]
-        known = dict(zip(new, self._ids([" " + word for word in new])))
-        tails = list({tail for _, tail in parts.values()})
-        after = dict(zip(tails, self._ids(tails)))
-        self.ids.update(known)
-        for word, (letters, tail) in parts.items():
-            self.ids[word] = (known.get(letters) or self.ids[letters]) + after[tail]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        return whole_ids(self.tokenizer, first) + b"".join(map(self.words.__getitem__, rest))
 
 
 _ENCODERS: dict[int, Encoder] = {}

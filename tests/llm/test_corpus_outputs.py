@@ -32,6 +32,7 @@ def test_remembered_words_give_the_tokenizers_own_ids():
     texts = [
         "a  b   c\n\n  d \t e", "it's 'tis x' 's", "  lead", " \n x", "42nd, a1. b² c½! ", "",
         "x <|endoftext|> y", "é, ñ. 漢字，。 a\x1cb \x1c c  d", " , . !", " a,b c.d, e.'s", prose(1, 300),
+        "a b\nC d.\ne,\n\nf g\n h\xa0\ni ñ\né! j\r\nk",
     ]
     for text in texts * 2:
         got = np.frombuffer(encoder.encode(text), "<u4").tolist()
