@@ -1,13 +1,14 @@
 """Streaming landing of report rows into the partitioned raw store.
 
-Each micro-batch is first written to a log partitioned by
-``anio/mes/canal/batch``; writing a batch again (after a restart replays it)
-overwrites the same log folders, so no row is doubled. The store partitions
-the batch touches are then rebuilt from the log: per report address, the
-rows of its newest version win and rows of an equal version are kept
-together. The store is therefore a function of the set of rows that have
-arrived, whatever the order or batch sizes, and a restart from the
-checkpoint converges to the same table.
+A version table beside the store holds the same rows with the batch they came
+in and what orders the versions of a report. Each micro-batch is merged into
+the partitions it touches: per report address, the rows of its newest version
+win and rows of an equal version are kept together, older rows go. So the
+table grows with the store, not with the number of batches, and a batch reads
+only what it touches. A batch replayed after a restart first takes out the
+rows it brought before, so no row is doubled. The store is therefore a
+function of the set of rows that have arrived, whatever the order or batch
+sizes, and a restart from the checkpoint converges to the same table.
 """
 
 from __future__ import annotations
@@ -23,39 +24,57 @@ from pricepanel.operators.joins import lookup_join
 from pricepanel.plans import extraction
 from pricepanel.plans.staging import conform_types
 from pricepanel.schemas import PRICE_REPORTS, RAW_COLUMNS, RAW_LANDED
-from pricepanel.sources.raw_store import PARTITION_COLUMNS, read_if_present, write_raw_partitions
+from pricepanel.sources.raw_store import (
+    PARTITION_COLUMNS,
+    finish_swap,
+    merged_path,
+    note_swap,
+    read_if_present,
+    write_raw_partitions,
+)
 
 
-class ReportLog:
-    """Batch log plus store rebuild; ``version`` columns order report versions."""
+class ReportVersions:
+    """The version table and the store kept equal to it; ``version`` columns order report versions."""
 
-    def __init__(self, spark: SparkSession, store: str, log_root: str, version: Sequence[str]):
-        self.spark, self.store, self.log_root, self.version = spark, store, log_root, list(version)
+    def __init__(self, spark: SparkSession, store: str, root: str, version: Sequence[str]):
+        self.spark, self.store, self.root, self.version = spark, store, root, list(version)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Log ``rows`` (raw columns plus version) and rebuild touched partitions."""
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge ``rows`` (raw columns plus version) into the partitions they fall in."""
         cols = RAW_COLUMNS + [c for c in self.version if c not in RAW_COLUMNS]
-        (
-            rows.select(*cols)
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS, "batch")
-            .parquet(self.log_root)
-        )
-        touched = rows.select(*PARTITION_COLUMNS).distinct()
-        log = read_if_present(lambda: self.spark.read.parquet(self.log_root))
-        if log is None:
-            # No report has been accepted yet.
+        incoming = f"{self.root}-incoming"
+        rows.select(*cols).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(incoming)
+        arrived = self.spark.read.parquet(incoming)
+        if arrived.isEmpty():
             return
-        in_touched = lookup_join(log, touched, PARTITION_COLUMNS, "left_semi")
+        finish_swap(self.spark, self.root, write_versions)
+        known = read_if_present(lambda: self.spark.read.parquet(self.root))
+        if known is not None:
+            touched = arrived.select(*PARTITION_COLUMNS).distinct()
+            earlier = lookup_join(known, touched, PARTITION_COLUMNS, "left_semi")
+            arrived = arrived.unionByName(earlier.where(F.col("batch") != batch_id))
         # Newest version per report: a map-side-combined aggregate, so a report
         # holding a large share of the rows is never gathered into one task.
         order = F.struct(*self.version)
-        newest = in_touched.groupBy("source_url").agg(F.max(order).alias("_newest"))
-        resolved = lookup_join(in_touched.withColumn("_order", order), newest, ["source_url"], "inner")
-        resolved = resolved.where(F.col("_order") == F.col("_newest"))
-        write_raw_partitions(resolved.select(*RAW_COLUMNS), self.store)
+        newest = arrived.groupBy("source_url").agg(F.max(order).alias("_newest"))
+        resolved = lookup_join(arrived.withColumn("_order", order), newest, ["source_url"], "inner")
+        resolved = resolved.where(F.col("_order") == F.col("_newest")).drop("_order", "_newest")
+        resolved.write.mode("overwrite").parquet(merged_path(self.root))
+        note_swap(self.spark, self.root, True)
+        finish_swap(self.spark, self.root, write_versions)
+        write_raw_partitions(self.spark.read.parquet(merged_path(self.root)).select(*RAW_COLUMNS), self.store)
+
+
+def write_versions(rows: DataFrame, root: str) -> None:
+    """Replace the partitions of the version table that ``rows`` fall in."""
+    (
+        rows.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(root)
+    )
 
 
 def _run(stream_writer, available_now: bool) -> StreamingQuery:
@@ -80,17 +99,17 @@ def land_raw_stream(
 
     Per report the newest ``scraped_at`` wins; an equal one joins the landed
     rows; older rows are ignored. ``state_dir`` holds the checkpoint and the
-    log, and must be kept between restarts.
+    version table, and must be kept between restarts.
     """
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    log = ReportLog(spark, store, f"{state_dir}/log", ["scraped_at"])
+    versions = ReportVersions(spark, store, f"{state_dir}/versions", ["scraped_at"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(conform_types(batch.select(*RAW_COLUMNS)), batch_id)
+        versions.merge(conform_types(batch.select(*RAW_COLUMNS)), batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_dir}/checkpoint")
     return _run(writer, available_now)
@@ -116,10 +135,10 @@ def ingest_report_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    log = ReportLog(spark, store, f"{state_dir}/log", ["scraped_at", "report_id"])
+    versions = ReportVersions(spark, store, f"{state_dir}/versions", ["scraped_at", "report_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed_path = f"{state_dir}/parsed/batch={batch_id}"
+        parsed_path = f"{state_dir}/parsed"
         extraction.parse_reports(batch).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
         outcomes = extraction.report_outcomes(batch.select("report_id", "source_url"), parsed)
@@ -129,7 +148,7 @@ def ingest_report_stream(
             .parquet(f"{state_dir}/rejects/batch={batch_id}")
         )
         accepted = parsed.where(F.col("error").isNull())
-        log.append(accepted.select(*RAW_COLUMNS, "report_id"), batch_id)
+        versions.merge(accepted.select(*RAW_COLUMNS, "report_id"), batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_dir}/checkpoint")
     return _run(writer, available_now)

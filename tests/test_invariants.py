@@ -81,6 +81,8 @@ def test_streaming_landing_survives_restart_and_replay(spark, workdir):
     _drop_last_commit(state)
     land_raw_stream(spark, incoming, store, state)
     got = rows_of_spark(raw_store.scan_raw_prices(spark, store))
+    # Replaced rows are not kept, however many batches came.
+    assert spark.read.parquet(f"{state}/versions").count() == len(got)
     from pricepanel.sources.raw_store import UPSERT_PRICE_UPDATES_SQL
 
     assert diff(got, rows_of_duck(duck(folder), UPSERT_PRICE_UPDATES_SQL), tol=0.0) is None
