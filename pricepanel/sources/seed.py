@@ -12,12 +12,12 @@ from pricepanel.schemas import CITY_SEED
 
 
 def load_city_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the lookup file; an empty cell is NULL (population, metro flag
-    and names alike)."""
+    """Rows of the lookup file; an empty cell is NULL, a quoted empty one empty text."""
     return (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        # Stands for NULL while parsing, so it must be a text no cell holds.
+        .option("nullValue", "\0")
         .option("encoding", "UTF-8")
         .schema(CITY_SEED)
         .csv(path)

@@ -25,9 +25,7 @@ def test_seed_csv_round_trip_keeps_codes_and_nulls(spark, workdir):
     write_city_seed(seed, path)
     back = load_city_seed(spark, path)
     assert dict(back.dtypes)["inegi_state_code"] == "string"
-    # An empty cell of the lookup file is NULL, so an empty name reads back as NULL.
-    expected = seed.withColumn("ciudad_canonical", F.nullif("ciudad_canonical", F.lit("")))
-    assert diff(rows_of_spark(back), rows_of_spark(expected), tol=0.0) is None
+    assert diff(rows_of_spark(back), rows_of_spark(seed), tol=0.0) is None
 
 
 def test_seed_table_round_trip(spark, workdir):
