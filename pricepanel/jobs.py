@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import checks
-from pricepanel.plans import extraction, ingest, insights, marts, publish, quality, staging, star
+from pricepanel.plans import dashboard, extraction, ingest, insights, marts, publish, quality, staging, star
 from pricepanel.schemas import REPORT_GRID
 from pricepanel.session import new_work_dir
 from pricepanel.sources import raw_store
@@ -583,21 +583,44 @@ def scan_published(spark: SparkSession, folder: str) -> DataFrame:
     return publish.row_counts(publish.scan_published(spark, f"{work}/published"))
 
 
-def build_and_publish_models(spark: SparkSession, folder: str) -> DataFrame:
+def build_dashboard(
+    spark: SparkSession, folder: str, published: str | None = None, results: str | None = None
+) -> DataFrame:
+    """Compute every result of the dashboard from the datasets under ``published``
+    and write them below ``results``.
+
+    Without ``published`` the datasets are first written from the input tables,
+    checks not applied; without ``results`` they go to a new work folder.
+    """
+    work = new_work_dir(spark, "dashboard")
+    if published is None:
+        published = f"{work}/published"
+        raw, seed = read_raw_prices(spark, folder), _seed(spark, folder)
+        publish.build_models(spark, raw, seed, published, f"{work}/scratch")
+    return dashboard.build_dashboard(
+        spark, publish.scan_published(spark, published), results or f"{work}/results"
+    )
+
+
+def build_and_publish_models(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Rebuild, check and publish to the folder ``published``, where a blocked
+    model leaves its previous dataset (default: a new work folder)."""
     work = new_work_dir(spark, "rebuild")
     raw = read_raw_prices(spark, folder)
-    return publish.build_and_publish(spark, raw, _seed(spark, folder), f"{work}/published", f"{work}/build")
+    published = published or f"{work}/published"
+    return publish.build_and_publish(spark, raw, _seed(spark, folder), published, f"{work}/build")
 
 
-def scheduled_refresh_and_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def scheduled_refresh_and_rebuild(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
     """Merge the newest price batch into the landed table, then rebuild, check
-    and publish from it."""
+    and publish from it, to the folder ``published`` if one is given."""
     work = new_work_dir(spark, "scheduled")
     store = _landed_copy(spark, folder, work)
     updates = read_raw_prices(spark, folder, "price_updates")
     raw_store.replace_reports(spark, store, updates, f"{work}/merge")
     raw = raw_store.scan_raw_prices(spark, store)
-    return publish.build_and_publish(spark, raw, _seed(spark, folder), f"{work}/published", f"{work}/build")
+    published = published or f"{work}/published"
+    return publish.build_and_publish(spark, raw, _seed(spark, folder), published, f"{work}/build")
 
 
 def backfill_and_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,13 +115,17 @@ def city_list(inflation: DataFrame) -> DataFrame:
 
 
 def city_trends(
-    inflation: DataFrame, cities: Sequence[str] | None = None, canal: str = DEFAULT_CHANNEL
+    inflation: DataFrame, cities: Sequence[str] | DataFrame | None = None, canal: str = DEFAULT_CHANNEL
 ) -> DataFrame:
-    """Monthly series of the chosen cities (default: the first three of
-    :func:`city_list`), ordered by month and name."""
+    """Monthly series of the chosen cities, ordered by month and name.
+
+    Cities are names, or rows of :func:`city_list` (default: its first three).
+    """
     rows = inflation.where(F.col("canal") == F.lit(canal))
     if cities is None:
-        chosen = city_list(inflation).limit(3).withColumnRenamed("value", "ciudad_canonical")
+        cities = city_list(inflation).limit(3)
+    if isinstance(cities, DataFrame):
+        chosen = cities.withColumnRenamed("value", "ciudad_canonical")
         rows = rows.join(chosen, "ciudad_canonical", "left_semi")
     else:
         rows = rows.where(F.col("ciudad_canonical").isin(list(cities)))
