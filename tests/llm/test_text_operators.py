@@ -144,6 +144,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert sorted((r["doc_id"] for r in kept.collect()), key=lambda i: (i is not None, i)) == want
 
 
+def test_copies_alike_only_to_their_original_share_its_class(spark):
+    base = prose(20, 300).split(" ")
+    rows = [(1, " ".join(base))]
+    for i in range(2, 62):
+        at = i * 37 % 300
+        rows.append((i, " ".join([*base[:at], prose(1000 + i, 60), *base[at:]])))
+    got = order_minhash.near_duplicates(documents(spark, rows)).collect()
+    assert {r["class_id"] for r in got} == {1} and len(got) == len(rows)
+
+
 def test_repeated_runs_of_lines_are_deleted_after_their_first_copy(spark):
     passage = prose(9, 70)
     rows = [
