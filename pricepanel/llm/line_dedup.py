@@ -1,12 +1,12 @@
 """Delete runs of lines that stand earlier in the corpus.
 
 A line here ends at a line break or after a sentence, so a passage is found
-also inside longer lines. Pairs of neighbouring lines are hashed, and from
-every ``WINDOW`` pairs in a row the least hash is a fingerprint (winnowing):
-two texts that share ``WINDOW + 1`` lines in a row are sure to share one. Each
-fingerprint's first place in the corpus is joined to its later places, and
-there the match is extended line by line both ways, up to the neighbouring
-fingerprints, which extend it further.
+also inside longer lines. From every stretch of lines with ``WINDOW_WORDS``
+words the line of least hash is a fingerprint (winnowing): two texts that share
+so many words in whole lines are sure to share one. A fingerprint that stands
+in several places is looked up again with each number of lines before it and
+after it, so a run counts as repeated as far as it agrees with any earlier
+place, not just with the first; neighbouring fingerprints carry it further.
 """
 
 from __future__ import annotations
@@ -20,11 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.words import mix
 from pricepanel.session import new_work_dir, ship_package
 
 LINE_END = re.compile(r"[.!?]\s+|\n\s*")
-WINDOW = 4
+WINDOW_WORDS = 50
 # A repeated run of fewer words stays.
 MIN_WORDS = 12
 
@@ -38,32 +37,48 @@ def split_lines(text: str) -> list[str]:
 
 
 def line_hashes(lines: list[str]) -> np.ndarray:
-    """A 32-bit hash of each line without the blanks at its ends."""
-    digest = xxhash.xxh32_intdigest
-    return np.array([digest(line.strip().encode()) for line in lines], dtype=np.uint32)
-
-
-def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the winnowed line pairs stand, and their 64-bit hashes."""
-    wide = hashes.astype(np.uint64)
-    pairs = mix((wide[:-1] << np.uint64(32)) | wide[1:])
-    if not len(pairs):
-        return np.zeros(0, dtype=np.int64), pairs
-    windows = np.lib.stride_tricks.sliding_window_view(pairs, min(WINDOW, len(pairs)))
-    at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return at, pairs[at]
-
-
-def shared_run(before: int, around: bytes, first_before: int, first_around: bytes) -> tuple[int, int]:
-    """How many lines the match of two equal line pairs extends back and ahead."""
-    mine, first = np.frombuffer(around, np.uint32).tolist(), np.frombuffer(first_around, np.uint32).tolist()
-    back = ahead = 0
-    while back < min(before, first_before) and mine[before - back - 1] == first[first_before - back - 1]:
-        back += 1
-    left, first_left = mine[before + 2 :], first[first_before + 2 :]
-    while ahead < min(len(left), len(first_left)) and left[ahead] == first_left[ahead]:
-        ahead += 1
-    return back, ahead
+    """A 64-bit hash of each line without the blanks at its ends."""
+    digest = xxhash.xxh64_intdigest
+    return np.array([digest(line.strip().encode()) for line in lines], dtype=np.uint64)
+
+
+def fingerprints(hashes: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
+    """The winnowed lines, each with the first line and the end of its surroundings.
+
+    These hold less than ``WINDOW_WORDS`` words on either side, which reaches
+    the next fingerprint of any run that two texts share.
+    """
+    if not len(hashes):
+        return []
+    total = np.append(0, np.cumsum(words))
+    ends = np.searchsorted(total, total[:-1] + WINDOW_WORDS)
+    full = int((ends <= len(hashes)).sum())
+    values, found, least, seen = hashes.tolist(), [], -1, 0
+    for begin, end in enumerate(ends[: max(1, full)].tolist()):
+        end = min(end, len(values))
+        if least < begin:
+            least, seen = begin, begin + 1
+        for at in range(seen, end):
+            if values[at] < values[least]:
+                least = at
+        seen = max(seen, end)
+        if not found or found[-1] != least:
+            found.append(least)
+    at = np.array(found)
+    first = np.searchsorted(total, total[at] - WINDOW_WORDS, side="right")
+    last = np.searchsorted(total, total[at + 1] + WINDOW_WORDS) - 1
+    return list(zip(found, first.tolist(), last.tolist()))
+
+
+def contexts(fingerprint: int, before: int, around: bytes) -> list[tuple[int, int, int]]:
+    """Keys of a fingerprint with 0, 1, 2... lines before it, and after it, and those numbers."""
+    digest, seed = xxhash.xxh64_intdigest, fingerprint & 0xFFFFFFFFFFFFFFFF
+    at, after = 4 * before, 4 * before + 4
+    found = [(seed, 0, 0)]
+    found += [(digest(around[at - 4 * k : at], seed), k, 0) for k in range(1, before + 1)]
+    ahead = (len(around) - after) // 4
+    found += [(digest(around[after : after + 4 * k], seed ^ 1), 0, k) for k in range(1, ahead + 1)]
+    return found
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -78,12 +93,13 @@ def fingerprint_places(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found, owners = [], []
             for row, text in enumerate(batch.column(2)):
-                hashes = line_hashes(split_lines(text.as_py() or ""))
-                at, values = fingerprints(hashes)
-                owners += [row] * len(at)
-                for i, value in zip(at.tolist(), values.view(np.int64).tolist()):
-                    begin = max(0, i - WINDOW)
-                    found.append((value, i, i - begin, hashes[begin : i + 2 + WINDOW].tobytes()))
+                lines = split_lines(text.as_py() or "")
+                hashes = line_hashes(lines)
+                chosen = fingerprints(hashes, np.array([len(line.split()) for line in lines]))
+                owners += [row] * len(chosen)
+                values, short = hashes.view(np.int64), hashes.astype(np.uint32)
+                for i, begin, end in chosen:
+                    found.append((int(values[i]), i, i - begin, short[begin:end].tobytes()))
             if found:
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
                 documents = [batch.column(c).take(pa.array(owners)) for c in (0, 1)]
@@ -97,50 +113,60 @@ def fingerprint_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def first_places(places: DataFrame) -> DataFrame:
-    """The first place of every fingerprint that stands in more than one."""
+def first_places(places: DataFrame, key: str) -> DataFrame:
+    """The first place of every key that stands in more than one."""
     place = F.struct("doc_id", "doc_key", "line")
     return (
-        places.groupBy("fingerprint")
-        .agg(
-            F.min(F.struct("doc_id", "doc_key", "line", "before", "around")).alias("first"),
-            F.max(place).alias("last"),
-        )
-        .where(~F.struct("first.doc_id", "first.doc_key", "first.line").eqNullSafe(F.col("last")))
+        places.groupBy(key)
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where(~F.col("first").eqNullSafe(F.col("last")))
         .drop("last")
     )
 
 
-def repeated_runs(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``doc_key`` and the ``runs`` of its lines, as (first, end), that repeat earlier ones."""
-    place = F.struct("doc_id", "doc_key", "line")
-    later = places.join(firsts, "fingerprint").where(
-        ~place.eqNullSafe(F.struct("first.doc_id", "first.doc_key", "first.line"))
-    )
+def place_contexts(places: DataFrame) -> DataFrame:
+    """Every place once per context, with the lines ``back`` and ``ahead`` that the context covers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, lines, *around = (column.to_pylist() for column in batch.columns)
-            reach = [shared_run(*row) for row in zip(*around)]
-            begins = [line - back for line, (back, _) in zip(lines, reach)]
-            ends = [line + 2 + ahead for line, (_, ahead) in zip(lines, reach)]
+            if not batch.num_rows:
+                continue
+            found = [contexts(*row) for row in zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)))]
+            owners = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            keys, back, ahead = np.array([c for f in found for c in f], dtype=np.uint64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())],
-                ["doc_key", "begin", "end"],
+                [
+                    *(batch.column(c).take(owners) for c in (0, 1, 2)),
+                    pa.array(keys.astype(np.int64)),
+                    pa.array(back.astype(np.int32)),
+                    pa.array(ahead.astype(np.int32)),
+                ],
+                ["doc_id", "doc_key", "line", "context", "back", "ahead"],
             )
 
+    kind = places.schema["doc_id"].dataType.simpleString()
+    return places.select("doc_id", "doc_key", "line", "fingerprint", "before", "around").mapInArrow(
+        run, f"doc_id {kind}, doc_key long, line int, context long, back int, ahead int"
+    )
+
+
+def repeated_runs(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``doc_key`` and the ``runs`` of its lines, as (first, end), that repeat earlier ones."""
+    place = F.struct("doc_id", "doc_key", "line")
     return (
-        later.select(
+        found.join(firsts, "context")
+        .where(~place.eqNullSafe(F.col("first")))
+        .groupBy("doc_key", "line")
+        .agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"))
+        .select(
             "doc_key",
-            "line",
-            "before",
-            "around",
-            F.col("first.before").alias("first_before"),
-            F.col("first.around").alias("first_around"),
+            F.struct(
+                (F.col("line") - F.col("back")).alias("begin"),
+                (F.col("line") + 1 + F.col("ahead")).alias("end"),
+            ).alias("run"),
         )
-        .mapInArrow(run, "doc_key long, begin int, end int")
         .groupBy("doc_key")
-        .agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
+        .agg(F.collect_list("run").alias("runs"))
     )
 
 
@@ -166,17 +192,19 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
 
     The copy in the row with the least id stays (null ids first), within a
     document the first one; rows equal in id and text are one document and
-    stay alike. A match reaches as far as the lines agree with the first copy
-    of a fingerprint in it. Null texts stay null; other columns are ignored.
+    stay alike. Null texts stay null; other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "line-fingerprints")
     fingerprint_places(docs).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
+    repeated = places.join(first_places(places, "fingerprint"), "fingerprint", "left_semi")
+    place_contexts(repeated).write.parquet(f"{folder}/contexts")
+    found = spark.read.parquet(f"{folder}/contexts")
     # Joined as a table of its own, so Spark can split the places of a very frequent line.
-    first_places(places).write.parquet(f"{folder}/firsts")
-    runs = repeated_runs(places, spark.read.parquet(f"{folder}/firsts"))
+    first_places(found, "context").write.parquet(f"{folder}/firsts")
+    runs = repeated_runs(found, spark.read.parquet(f"{folder}/firsts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -175,6 +175,22 @@ def test_repeated_runs_of_lines_are_deleted_after_their_first_copy(spark):
     assert len(got[7]["text"]) < len(rows[6][1]) / 2 + 50
 
 
+def test_one_long_repeated_line_is_deleted_between_different_neighbours(spark):
+    line = prose(30, 60).replace(".", "")
+    rows = [(i, f"{prose(30 + i, 40)}\n{line}\n{prose(40 + i, 40)}") for i in (1, 2)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1].replace(line + "\n", "")}
+
+
+def test_repeated_runs_around_a_more_frequent_passage_are_deleted_whole(spark):
+    lines = prose(50, 80).split(". ")
+    run = ". ".join(lines)
+    rows = [(i, ". ".join([prose(60 + i, 39), *lines[i : i + 2], prose(80 + i, 40)])) for i in range(7)]
+    rows += [(i, f"{prose(60 + i, 40)} {run} {prose(80 + i, 40)}") for i in (10, 11)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(documents(spark, rows)).collect()}
+    assert got[11] == f"{prose(71, 40)} {prose(91, 40)}"
+
+
 @pytest.mark.parametrize("text", ["", "a", "a\n\nb. c!  d\n", " lead\n", "no end. ", "\n\n"])
 def test_lines_join_back_to_the_text(text):
     assert "".join(line_dedup.split_lines(text)) == text
