@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import lookup_join
+from pricepanel.plans.coverage import SKETCH_SIZE
 from pricepanel.plans.marts import (
     CHANNEL_GAP_MART_SQL,
     INFLATION_MART_SQL,
@@ -250,11 +251,11 @@ def approx_city_price_quantiles(city_months: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_cities(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting cities per channel and month (HyperLogLog++,
-    relative error ``rsd``) with the exact number of fact rows."""
+def approx_distinct_cities(fact: DataFrame) -> DataFrame:
+    """Approximate distinct reporting cities per channel and month, with the exact
+    number of fact rows. The sketch is about 1% off, and counts a few cities one by one."""
     return fact.groupBy("canal", F.trunc("fecha", "month").alias("mes")).agg(
-        F.approx_count_distinct("city_id", rsd).alias("n_cities_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("city_id", F.lit(SKETCH_SIZE))).alias("n_cities_approx"),
         F.count("*").alias("n_rows"),
     )
 
