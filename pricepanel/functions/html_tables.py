@@ -23,7 +23,8 @@ import re
 _CHARSET = re.compile(rb"""<meta[^>]+charset\s*=\s*["']?\s*([A-Za-z0-9_\-:.]+)""", re.I)
 _SKIPPED = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", re.S | re.I)
 _TOKEN = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
-_SPAN_ATTR = re.compile(r"""\b(colspan|rowspan)\s*=\s*["']?\s*([0-9]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NUMBER = re.compile(r"\s*([0-9]+)")
 _ASCII_SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _BODY = re.compile(rb"<body\b", re.I)
 
@@ -44,14 +45,14 @@ def decode_payload(content: bytes) -> str:
 
 
 def _spans(attrs: str) -> tuple[int, int]:
-    col = row = 1
-    for name, value in _SPAN_ATTR.findall(attrs):
-        n = max(int(value), 1)
-        if name.lower() == "colspan":
-            col = n
-        else:
-            row = n
-    return col, row
+    spans = {"colspan": 1, "rowspan": 1}
+    if "span" in attrs.lower():
+        # Backwards, since the first of several equal attributes counts.
+        for name, value in reversed(_ATTRIBUTE.findall(attrs)):
+            number = _NUMBER.match(value.strip("\"'"))
+            if name.lower() in spans and number:
+                spans[name.lower()] = max(int(number.group(1)), 1)
+    return spans["colspan"], spans["rowspan"]
 
 
 def _cell_text(parts: list[str]) -> str | None:

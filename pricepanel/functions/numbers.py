@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICRO = 1_000_000.0
+# Millionths of prices below this add up within 38 digits, a hundred million of them.
+EXACT_LIMIT = 1e24
 
 # A number as printed in a report: optional sign, digits with optional ','
 # thousands separators, optional fraction.
@@ -43,10 +45,15 @@ def mean_of(total: Column, n: Column) -> Column:
 
 
 def exact_mean_unbounded(price: Column | str) -> Column:
-    """:func:`exact_mean` for prices as printed, however large: the sum has 38 digits."""
+    """:func:`exact_mean` for prices as printed, however large.
+
+    The sum has 38 digits. Where a price is too large for it, as a garbled cell
+    may be, the mean is the ordinary one of doubles.
+    """
     p = F.col(price) if isinstance(price, str) else price
-    whole = F.round(p * F.lit(MICRO)).cast("decimal(38,0)")
-    return mean_of(F.sum(whole), F.count(p))
+    fits = F.max(F.abs(p)) < EXACT_LIMIT
+    whole = F.round(p * F.lit(MICRO)).try_cast("decimal(38,0)")
+    return F.when(fits, mean_of(F.try_sum(whole), F.count(p))).otherwise(F.avg(p))
 
 
 def parse_price(text: Column | str) -> Column:

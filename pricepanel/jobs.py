@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import checks
-from pricepanel.plans import dashboard, extraction, ingest, insights, marts, publish, quality, staging, star
+from pricepanel.plans import (
+    coverage,
+    dashboard,
+    extraction,
+    ingest,
+    insights,
+    marts,
+    matching,
+    publish,
+    quality,
+    revisions,
+    series,
+    staging,
+    star,
+)
 from pricepanel.schemas import REPORT_GRID
 from pricepanel.session import new_work_dir
 from pricepanel.sources import raw_store
@@ -309,6 +323,35 @@ def approx_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_distinct_cities(models(spark, folder).fact_once())
 
 
+def national_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return series.national_price_index(marts.inflation_mart(daily_fact(spark, folder)))
+
+
+def suspect_prices(spark: SparkSession, folder: str, factor: float = series.SUSPECT_FACTOR) -> DataFrame:
+    return series.suspect_prices(_staged(spark, folder), factor)
+
+
+def price_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    return series.price_on_date(daily_fact(spark, folder))
+
+
+def price_summary_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return series.price_summary_levels(monthly_prices(spark, folder))
+
+
+def distinct_cities_any_period(
+    spark: SparkSession,
+    folder: str,
+    periods: Sequence[tuple[date, date]] | None = None,
+    summaries: str | None = None,
+) -> DataFrame:
+    """Add the months that the summaries kept in the folder ``summaries`` lack
+    (default: a new one), and answer every period from them."""
+    root = summaries or f"{new_work_dir(spark, 'coverage')}/months"
+    coverage.update_summaries(spark, _staged(spark, folder), root)
+    return coverage.cities_by_period(coverage.read_summaries(spark, root), periods)
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -356,6 +399,10 @@ def unmatched_cities(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_cities(_staged(spark, folder), _seed(spark, folder))
 
 
+def suggest_city_matches(spark: SparkSession, folder: str, k: int = matching.SUGGESTIONS) -> DataFrame:
+    return matching.suggest_city_matches(unmatched_cities(spark, folder), _seed(spark, folder), k)
+
+
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.series_gaps(monthly_prices(spark, folder))
 
@@ -493,6 +540,26 @@ def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.report_revisions(pairs, parsed)
 
 
+def price_revision_history(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Take every fetch that the history kept in the folder ``history`` does not
+    know into it (default: a new one), and return all versions of every price."""
+    work = new_work_dir(spark, "price-history")
+    history = history or f"{work}/history"
+    revisions.extend_history(spark, _reports(spark, folder), history, f"{work}/run")
+    return revisions.read_history(spark, history)
+
+
+def published_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging ``price_updates`` into ``raw_prices`` changes in the inflation mart."""
+    updates = read_raw_prices(spark, folder, "price_updates")
+    return revisions.published_revisions(read_raw_prices(spark, folder), updates, _seed(spark, folder))
+
+
+def reconcile_landed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare ``raw_prices`` with the newest archived payload of every report."""
+    return revisions.reconcile_landed_prices(read_raw_prices(spark, folder), average_duplicates(spark, folder))
+
+
 def _landed_copy(spark: SparkSession, folder: str, work: str) -> str:
     """Land the given raw table in a store of its own under ``work``."""
     store = f"{work}/raw"

@@ -19,6 +19,8 @@ def load_city_seed(spark: SparkSession, path: str) -> DataFrame:
         # Stands for NULL while parsing, so it must be a text no cell holds.
         .option("nullValue", "\0")
         .option("encoding", "UTF-8")
+        # A name may hold a line break.
+        .option("multiLine", True)
         .schema(CITY_SEED)
         .csv(path)
     )
@@ -31,6 +33,8 @@ def write_city_seed(seed: DataFrame, path: str) -> None:
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

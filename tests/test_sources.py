@@ -16,6 +16,7 @@ from .frames import data_dir, diff, rows_of_spark
 def test_seed_csv_round_trip_keeps_codes_and_nulls(spark, workdir):
     rows = [
         seed_row("Colima", "Colima", code="06", muni="06002"),
+        seed_row("Colima", " Colima  ", 'Two\nlines, "quoted" \\ and more'),
         ("Sonora", "Cd. Obregón", "Sonora", None, "26", None, "norte", None, None),
         ("Sonora", "Navojoa", "Sonora", "", "26", "26042", "Norte", 157000, True),
         seed_row("Colima", "Colima", code="06", muni="06002"),

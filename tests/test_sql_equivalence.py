@@ -3,7 +3,7 @@
 import pytest
 
 from pricepanel import jobs
-from pricepanel.plans import insights, marts, publish, quality, staging, star
+from pricepanel.plans import insights, marts, publish, quality, series, staging, star
 from pricepanel.sources import raw_store
 from pricepanel.streaming import monthly
 
@@ -59,6 +59,9 @@ CASES = [
     (jobs.scan_published, publish.SCAN_PUBLISHED_SQL),
     (jobs.regional_monthly_price, insights.REGIONAL_MONTHLY_PRICE_SQL),
     (jobs.price_change_calendar, insights.PRICE_CHANGE_CALENDAR_SQL),
+    (jobs.national_price_index, series.NATIONAL_PRICE_INDEX_SQL),
+    (jobs.suspect_prices, series.SUSPECT_PRICES_SQL),
+    (jobs.price_summary_levels, series.PRICE_SUMMARY_LEVELS_SQL),
 ]
 
 ORDERED = {
@@ -92,6 +95,8 @@ ODD_CASES = {
     jobs.check_unique_combination,
     jobs.unmatched_cities,
     jobs.upsert_price_updates,
+    jobs.suspect_prices,
+    jobs.price_summary_levels,
 }
 
 
