@@ -3,10 +3,12 @@
 A line here ends at a line break or after a sentence, so a passage is found
 also inside longer lines. From every stretch of lines with ``WINDOW_WORDS``
 words the line of least hash is a fingerprint (winnowing): two texts that share
-so many words in whole lines are sure to share one. A fingerprint that stands
-in several places is looked up again with each number of lines before it and
-after it, so a run counts as repeated as far as it agrees with any earlier
-place, not just with the first; neighbouring fingerprints carry it further.
+so many words in whole lines are sure to share one. Around every fingerprint
+that stands in several places, matches are extended both ways: each shortest
+stretch of ``MIN_WORDS`` words there is looked up in the whole corpus, and goes
+if it stands earlier. Stretches overlap, so together they cover a repeated run
+from its first line to its last, whichever earlier places its parts match.
+Stretches are compared by 128-bit digests of their lines.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ LINE_END = re.compile(r"[.!?]\s+|\n\s*")
 WINDOW_WORDS = 50
 # A repeated run of fewer words stays.
 MIN_WORDS = 12
+DIGEST_BYTES = 16
+
+# Keys with more than this share of all rows are joined by broadcast, so at most
+# as many keys are; a key with few rows never is.
+HOT_SHARE = 1 / 10_000
+HOT_ROWS = 1000
 
 
 def split_lines(text: str) -> list[str]:
@@ -36,22 +44,18 @@ def split_lines(text: str) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def line_hashes(lines: list[str]) -> np.ndarray:
-    """A 64-bit hash of each line without the blanks at its ends."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(line.strip().encode()) for line in lines], dtype=np.uint64)
-
+def line_digests(lines: list[str]) -> bytes:
+    """The digests of all lines, each without the blanks at its ends."""
+    digest = xxhash.xxh3_128_digest
+    return b"".join([digest(line.strip().encode("utf-8", "surrogatepass")) for line in lines])
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
-    """The winnowed lines, each with the first line and the end of its surroundings.
 
-    These hold less than ``WINDOW_WORDS`` words on either side, which reaches
-    the next fingerprint of any run that two texts share.
-    """
+def fingerprints(hashes: np.ndarray, words: np.ndarray, window: int) -> list[int]:
+    """The winnowed lines: the one of least hash in every stretch of ``window`` words."""
     if not len(hashes):
         return []
     total = np.append(0, np.cumsum(words))
-    ends = np.searchsorted(total, total[:-1] + WINDOW_WORDS)
+    ends = np.searchsorted(total, total[:-1] + window)
     full = int((ends <= len(hashes)).sum())
     values, found, least, seen = hashes.tolist(), [], -1, 0
     for begin, end in enumerate(ends[: max(1, full)].tolist()):
@@ -64,109 +68,113 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray) -> list[tuple[int, int,
         seen = max(seen, end)
         if not found or found[-1] != least:
             found.append(least)
-    at = np.array(found)
-    first = np.searchsorted(total, total[at] - WINDOW_WORDS, side="right")
-    last = np.searchsorted(total, total[at + 1] + WINDOW_WORDS) - 1
-    return list(zip(found, first.tolist(), last.tolist()))
-
-
-def contexts(fingerprint: int, before: int, around: bytes) -> list[tuple[int, int, int]]:
-    """Keys of a fingerprint with 0, 1, 2... lines before it, and after it, and those numbers."""
-    digest, seed = xxhash.xxh64_intdigest, fingerprint & 0xFFFFFFFFFFFFFFFF
-    at, after = 4 * before, 4 * before + 4
-    found = [(seed, 0, 0)]
-    found += [(digest(around[at - 4 * k : at], seed), k, 0) for k in range(1, before + 1)]
-    ahead = (len(around) - after) // 4
-    found += [(digest(around[after : after + 4 * k], seed ^ 1), 0, k) for k in range(1, ahead + 1)]
     return found
 
 
+def stretches(words: np.ndarray, seeds: np.ndarray, window: int) -> np.ndarray:
+    """The shortest stretches (first line, end) of ``MIN_WORDS`` words around the lines ``seeds``.
+
+    Taken forwards and backwards from every line up to ``window`` words
+    away, which reaches the next fingerprint of any run that two texts share.
+    """
+    total = np.append(0, np.cumsum(words))
+    n = len(words)
+    first = np.maximum(np.searchsorted(total, total[seeds] - window, side="right") - 1, 0)
+    last = np.minimum(np.searchsorted(total, total[seeds + 1] + window), n)
+    edges = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, last, -1)
+    near = np.flatnonzero(np.cumsum(edges)[:n] > 0)
+    ends = np.searchsorted(total, total[near] + MIN_WORDS)
+    begins = np.searchsorted(total, total[near + 1] - MIN_WORDS, side="right") - 1
+    found = np.concatenate(
+        [np.stack([near, ends], axis=1)[ends <= n], np.stack([begins, near + 1], axis=1)[begins >= 0]]
+    )
+    return np.unique(found, axis=0)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and a key that rows share only if both are equal."""
-    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    """``doc_id, text`` and a 128-bit key that rows share only if both are equal."""
+    doc_id, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text"))
+    return docs.select("doc_id", F.unhex(F.md5(F.concat(doc_id, F.lit("\n"), text))).alias("doc_key"), "text")
 
 
-def fingerprint_places(docs: DataFrame) -> DataFrame:
-    """Every fingerprint: its place, and the hashes of the lines around it, ``before`` of them ahead of it."""
+def document_lines(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, doc_key``, the ``digests`` and ``words`` of its lines, and its ``fingerprints``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owners = [], []
-            for row, text in enumerate(batch.column(2)):
+            found = []
+            for text in batch.column(2):
                 lines = split_lines(text.as_py() or "")
-                hashes = line_hashes(lines)
-                chosen = fingerprints(hashes, np.array([len(line.split()) for line in lines]))
-                owners += [row] * len(chosen)
-                values, short = hashes.view(np.int64), hashes.astype(np.uint32)
-                for i, begin, end in chosen:
-                    found.append((int(values[i]), i, i - begin, short[begin:end].tobytes()))
-            if found:
-                columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
-                documents = [batch.column(c).take(pa.array(owners)) for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*documents, *columns], names)
-
-    names = ["doc_id", "doc_key", "fingerprint", "line", "before", "around"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                digests = line_digests(lines)
+                words = np.array([len(line.split()) for line in lines], dtype=np.int32)
+                hashes = np.frombuffer(digests, dtype=np.int64)[::2]
+                chosen = [{"line": i, "fingerprint": int(hashes[i])} for i in fingerprints(hashes, words, window)]
+                found.append((digests, words.tobytes(), chosen))
+            columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)] if found else [pa.array([], k) for k in kinds]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
+
+    names = ["doc_id", "doc_key", "digests", "words", "fingerprints"]
+    kinds = [pa.binary(), pa.binary(), pa.list_(pa.struct([("line", pa.int32()), ("fingerprint", pa.int64())]))]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return keyed(docs).mapInArrow(
-        run, f"doc_id {kind}, doc_key long, fingerprint long, line int, before int, around binary"
+        run,
+        f"doc_id {kind}, doc_key binary, digests binary, words binary,"
+        " fingerprints array<struct<line: int, fingerprint: long>>",
     )
 
 
-def first_places(places: DataFrame, key: str) -> DataFrame:
-    """The first place of every key that stands in more than one."""
-    place = F.struct("doc_id", "doc_key", "line")
-    return (
+def first_places(places: DataFrame, key: str, line: str, path: str) -> DataFrame:
+    """The first place of every key that stands in more than one, and its number of rows; written to ``path``."""
+    place = F.struct("doc_id", "doc_key", F.col(line).alias("line"))
+    (
         places.groupBy(key)
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("rows"))
         .where(~F.col("first").eqNullSafe(F.col("last")))
         .drop("last")
+        .write.parquet(path)
     )
+    return places.sparkSession.read.parquet(path)
 
 
-def place_contexts(places: DataFrame) -> DataFrame:
-    """Every place once per context, with the lines ``back`` and ``ahead`` that the context covers."""
+def join_places(places: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """The places whose key stands in several, with the first one.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = [contexts(*row) for row in zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)))]
-            owners = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            keys, back, ahead = np.array([c for f in found for c in f], dtype=np.uint64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c).take(owners) for c in (0, 1, 2)),
-                    pa.array(keys.astype(np.int64)),
-                    pa.array(back.astype(np.int32)),
-                    pa.array(ahead.astype(np.int32)),
-                ],
-                ["doc_id", "doc_key", "line", "context", "back", "ahead"],
-            )
+    A very frequent line is not gathered into one task: the few keys that hold
+    much of the table go to its rows instead.
+    """
+    hot = F.col("rows") > max(HOT_ROWS, int(places.count() * HOT_SHARE))
+    frequent = F.broadcast(firsts.where(hot))
+    others = places.join(frequent.select(key), key, "left_anti").join(firsts.where(~hot), key)
+    return places.join(frequent, key).unionByName(others)
 
-    kind = places.schema["doc_id"].dataType.simpleString()
-    return places.select("doc_id", "doc_key", "line", "fingerprint", "before", "around").mapInArrow(
-        run, f"doc_id {kind}, doc_key long, line int, context long, back int, ahead int"
-    )
 
+def repeated_surroundings(lines: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
+    """``stretch, doc_id, doc_key, begin, end``: every stretch around the lines ``seeds`` of a document."""
 
-def repeated_runs(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``doc_key`` and the ``runs`` of its lines, as (first, end), that repeat earlier ones."""
-    place = F.struct("doc_id", "doc_key", "line")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_128_digest
+        for batch in batches:
+            found, owners, keys = [], [], []
+            for row, (digests, words, at) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))):
+                around = stretches(np.frombuffer(words, dtype=np.int32), np.array(at), window)
+                found.append(around)
+                owners.append(np.full(len(around), row))
+                keys += [digest(digests[a * DIGEST_BYTES : b * DIGEST_BYTES]) for a, b in around.tolist()]
+            if keys:
+                begins, ends = np.concatenate(found).astype(np.int32).T
+                documents = [batch.column(c).take(pa.array(np.concatenate(owners))) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, pa.binary()), *documents, pa.array(begins), pa.array(ends)],
+                    ["stretch", "doc_id", "doc_key", "begin", "end"],
+                )
+
+    kind = lines.schema["doc_id"].dataType.simpleString()
     return (
-        found.join(firsts, "context")
-        .where(~place.eqNullSafe(F.col("first")))
-        .groupBy("doc_key", "line")
-        .agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"))
-        .select(
-            "doc_key",
-            F.struct(
-                (F.col("line") - F.col("back")).alias("begin"),
-                (F.col("line") + 1 + F.col("ahead")).alias("end"),
-            ).alias("run"),
-        )
-        .groupBy("doc_key")
-        .agg(F.collect_list("run").alias("runs"))
+        lines.join(seeds, "doc_key")
+        .select("doc_id", "doc_key", "digests", "words", "seeds")
+        .mapInArrow(run, f"stretch binary, doc_id {kind}, doc_key binary, begin int, end int")
     )
 
 
@@ -175,36 +183,41 @@ def delete_runs(text: str | None, runs: list[dict] | None) -> tuple[str | None,
     if not runs or not text:
         return text, 0
     lines = split_lines(text)
-    merged: list[list[int]] = []
-    for begin, end in sorted((r["begin"], r["end"]) for r in runs):
-        if merged and begin <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([begin, end])
-    long = [(a, b) for a, b in merged if sum(len(line.split()) for line in lines[a:b]) >= MIN_WORDS]
-    for begin, end in reversed(long):
-        del lines[begin:end]
-    return "".join(lines), sum(b - a for a, b in long)
-
-
-def delete_repeated_lines(docs: DataFrame) -> DataFrame:
+    gone = np.zeros(len(lines), dtype=bool)
+    for run in runs:
+        gone[run["begin"] : run["end"]] = True
+    return "".join([line for line, out in zip(lines, gone.tolist()) if not out]), int(gone.sum())
+
+
+def delete_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, text, deleted_lines`` for every row, repeated runs of lines deleted from the text.
 
+    Runs of ``window`` words are sure to be found, shorter ones from
+    ``MIN_WORDS`` words where they hold a fingerprint.
+
     The copy in the row with the least id stays (null ids first), within a
     document the first one; rows equal in id and text are one document and
-    stay alike. Null texts stay null; other columns are ignored.
+    stay alike. Null texts stay null; other columns are ignored. Work grows
+    with the length of a text, however long.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "line-fingerprints")
-    fingerprint_places(docs).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    repeated = places.join(first_places(places, "fingerprint"), "fingerprint", "left_semi")
-    place_contexts(repeated).write.parquet(f"{folder}/contexts")
-    found = spark.read.parquet(f"{folder}/contexts")
-    # Joined as a table of its own, so Spark can split the places of a very frequent line.
-    first_places(found, "context").write.parquet(f"{folder}/firsts")
-    runs = repeated_runs(found, spark.read.parquet(f"{folder}/firsts"))
+    document_lines(docs, window).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    places = lines.select("doc_id", "doc_key", F.inline("fingerprints"))
+    shared = first_places(places, "fingerprint", "line", f"{folder}/shared")
+    seeds = join_places(places, shared, "fingerprint").groupBy("doc_key").agg(F.collect_set("line").alias("seeds"))
+    repeated_surroundings(lines, seeds, window).write.parquet(f"{folder}/stretches")
+    found = spark.read.parquet(f"{folder}/stretches")
+    firsts = first_places(found, "stretch", "begin", f"{folder}/firsts")
+    own = F.struct("doc_id", "doc_key", F.col("begin").alias("line"))
+    runs = (
+        join_places(found, firsts, "stretch")
+        .where(~own.eqNullSafe(F.col("first")))
+        .groupBy("doc_key")
+        .agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -126,6 +126,38 @@ def test_index_permutation_visits_every_block_once():
     for n in (1, 2, 3, 17, 64, 1000):
         order = mixing.permute_pass(np.arange(n), n, 3, 1)
         assert sorted(order.tolist()) == list(range(n))
+        assert mixing.permute_pass(order, n, 3, 1, back=True).tolist() == list(range(n))
+
+
+def test_every_slot_is_dealt_to_one_shard(monkeypatch):
+    monkeypatch.setattr(mixing, "SHARDS_PER_GROUP", 8)
+    for slots, shards in ((0, 1), (5, 1), (1000, 20), (7, 17)):
+        dealt = [mixing.shard_counts(slots, 2, shards, group) for group in range(-(-shards // 8))]
+        assert sum(len(counts) for _, counts in dealt) == shards
+        assert [first for first, _ in dealt] == np.cumsum([0] + [c.sum() for _, c in dealt])[:-1].tolist()
+        assert sum(int(c.sum()) for _, c in dealt) == slots
+
+
+def test_mixing_an_empty_table_and_one_without_words(spark):
+    for rows in ([], [(1, None), (2, ""), (None, " ")]):
+        docs = documents(spark, rows)
+        assert mixing.mix_documents(docs).count() == 0
+        assert [r["taken"] for r in mixing.mix_report(docs).collect()] == [0] * len(rows)
+
+
+def test_repeated_rows_and_long_texts_take_their_own_share(spark):
+    long = " ".join(f"w{i}" for i in range(100_000))
+    rows = [(1, prose(1, 130), "a")] * 6 + [(2, long, "b"), (2, long, "b")]
+    docs = documents(spark, rows)
+    report = mixing.mix_report(docs, block_words=64).collect()
+    for source, size in (("a", 130), ("b", 100_000)):
+        mine = [r for r in report if r["size"] == size]
+        assert sum(r["taken"] for r in mine) == round(mine[0]["target"]) and all(r["taken"] <= 3 * size for r in mine)
+    taken = Counter()
+    for row in mixing.mix_documents(docs, block_words=64).collect():
+        assert row["text"] in (long if row["source"] == "b" else rows[0][1])
+        taken[row["source"]] += len(row["text"].split())
+    assert sum(taken.values()) == sum(r["taken"] for r in report)
 
 
 def test_mix_takes_each_sources_target_and_repeats_no_document_too_often(spark):

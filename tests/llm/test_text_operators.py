@@ -144,6 +144,32 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert sorted((r["doc_id"] for r in kept.collect()), key=lambda i: (i is not None, i)) == want
 
 
+def shared_runs(a, b):
+    a, b = ({tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_classes_hold_the_copies_found_by_comparing_all_pairs(spark):
+    draw = random.Random(8)
+    texts = [prose(400 + i, 60) for i in range(12)]
+    for i in range(90):
+        # Copies of copies, some just below the least similarity to most of their family.
+        texts.append(edited(draw.choice(texts), 500 + i, draw.choice([0.02, 0.06, 0.12, 0.2])))
+    words = [word_hashes(t.lower()).tolist() for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            apart = root[a] != root[b] and plain_distance(words[a], words[b]) <= 0.2 * 60
+            if apart:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(documents(spark, enumerate(texts))).collect()}
+    # No class joins texts that no chain of copies joins, and pairs that share 0.8 of their runs are together.
+    assert all(root[a] == root[c] for a, c in got.items())
+    alike = [(a, b) for a in range(len(texts)) for b in range(a) if shared_runs(words[a], words[b]) >= 0.8]
+    assert len(alike) > 50 and all(got[a] == got[b] for a, b in alike)
+
+
 def test_copies_alike_only_to_their_original_share_its_class(spark):
     base = prose(20, 300).split(" ")
     rows = [(1, " ".join(base))]
@@ -191,6 +217,48 @@ def test_repeated_runs_around_a_more_frequent_passage_are_deleted_whole(spark):
     assert got[11] == f"{prose(71, 40)} {prose(91, 40)}"
 
 
+def without_repeats(rows):
+    """Every stretch of lines looked up in all earlier places, one by one."""
+    lines = {i: line_dedup.split_lines(text) for i, text in rows}
+    first, gone = {}, {i: set() for i in lines}
+    for i in sorted(lines):
+        own = [line.strip() for line in lines[i]]
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = tuple(own[a:b])
+                if sum(len(line.split()) for line in run) >= line_dedup.MIN_WORDS:
+                    if first.setdefault(run, (i, a)) != (i, a):
+                        gone[i].update(range(a, b))
+    return {i: "".join(line for k, line in enumerate(lines[i]) if k not in gone[i]) for i in lines}
+
+
+def test_deleted_lines_equal_a_search_of_all_earlier_places(spark, monkeypatch):
+    # With a window as short as the shortest run, winnowing must find every one.
+    monkeypatch.setattr(line_dedup, "HOT_ROWS", 20)
+    draw = random.Random(12)
+    pool = [prose(200 + i, draw.choice([1, 2, 4, 7, 13])).replace(".", "") for i in range(25)]
+    rows = [(i, "\n".join(draw.choices(pool, k=draw.randint(0, 14)))) for i in range(60)]
+    deleted = line_dedup.delete_repeated_lines(documents(spark, rows), window=line_dedup.MIN_WORDS)
+    got = {r["doc_id"]: r["text"] for r in deleted.collect()}
+    assert got == without_repeats(rows) and got != dict(rows)
+
+
+def test_lines_of_equal_short_hash_both_stay(spark):
+    heading, seen = prose(300, 60).replace(".", ""), {}
+    for i in range(1_000_000):
+        line = f"made up line number {i}"
+        short = line_dedup.line_digests([line])[:4]
+        if short in seen:
+            break
+        seen[short] = line
+    rows = [(1, f"{heading}\n{seen[short]}"), (2, f"{heading}\n{line}"), (None, None), (2, f"{heading}\n{line}")]
+    rows.append((9, "word " * 200_000 + "\n" + heading))
+    got = line_dedup.delete_repeated_lines(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got) == [
+        (0, ""), (1, rows[0][1]), (2, line), (2, line), (9, "word " * 200_000 + "\n")
+    ]
+
+
 @pytest.mark.parametrize("text", ["", "a", "a\n\nb. c!  d\n", " lead\n", "no end. ", "\n\n"])
 def test_lines_join_back_to_the_text(text):
     assert "".join(line_dedup.split_lines(text)) == text
