@@ -3,10 +3,11 @@
 A line here ends at a line break or after a sentence, so a passage is found
 also inside longer lines. From every stretch of lines with ``WINDOW_WORDS``
 words the line of least hash is a fingerprint (winnowing): two texts that share
-so many words in whole lines are sure to share one. Around every fingerprint
-that stands in several places, matches are extended both ways: each shortest
-stretch of ``MIN_WORDS`` words there is looked up in the whole corpus, and goes
-if it stands earlier. Stretches overlap, so together they cover a repeated run
+so many words in whole lines are sure to share one. A fingerprint is joined with
+other places together with the lines before or after it, ``MIN_WORDS`` words at
+least, so a common line alone is no match. From there matches are extended both
+ways: each shortest stretch of ``MIN_WORDS`` words around is looked up in the
+whole corpus, and goes if it stands earlier. Stretches overlap, so together they cover a repeated run
 from its first line to its last, whichever earlier places its parts match.
 Stretches are compared by 128-bit digests of their lines.
 """
@@ -50,25 +51,30 @@ def line_digests(lines: list[str]) -> bytes:
     return b"".join([digest(line.strip().encode("utf-8", "surrogatepass")) for line in lines])
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, window: int) -> list[int]:
-    """The winnowed lines: the one of least hash in every stretch of ``window`` words."""
-    if not len(hashes):
-        return []
+def fingerprints(hashes: np.ndarray, words: np.ndarray, window: int) -> np.ndarray:
+    """The winnowed lines: those of least hash in any stretch of ``window`` words."""
     total = np.append(0, np.cumsum(words))
     ends = np.searchsorted(total, total[:-1] + window)
-    full = int((ends <= len(hashes)).sum())
-    values, found, least, seen = hashes.tolist(), [], -1, 0
-    for begin, end in enumerate(ends[: max(1, full)].tolist()):
-        end = min(end, len(values))
-        if least < begin:
-            least, seen = begin, begin + 1
-        for at in range(seen, end):
-            if values[at] < values[least]:
-                least = at
-        seen = max(seen, end)
-        if not found or found[-1] != least:
-            found.append(least)
-    return found
+    full = max(1, int((ends <= len(hashes)).sum()))
+    bounds = np.stack([np.arange(len(hashes)), np.minimum(ends, len(hashes))], axis=1)[:full].ravel()
+    # Every other result belongs to a stretch; the value at the end only closes the last one.
+    least = np.minimum.reduceat(np.append(hashes, 0), bounds)[::2] if len(hashes) else hashes
+    return np.flatnonzero(np.isin(hashes, least))
+
+
+def shortest(total: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The shortest stretches (first line, end) of ``MIN_WORDS`` words from each line forwards and backwards."""
+    n = len(total) - 1
+    ends = np.searchsorted(total, total[lines] + MIN_WORDS)
+    begins = np.searchsorted(total, total[lines + 1] - MIN_WORDS, side="right") - 1
+    return np.concatenate(
+        [np.stack([lines, ends], axis=1)[ends <= n], np.stack([begins, lines + 1], axis=1)[begins >= 0]]
+    )
+
+
+def stretch_keys(digests: bytes, found: np.ndarray) -> list[bytes]:
+    digest = xxhash.xxh3_128_digest
+    return [digest(digests[a * DIGEST_BYTES : b * DIGEST_BYTES]) for a, b in found.tolist()]
 
 
 def stretches(words: np.ndarray, seeds: np.ndarray, window: int) -> np.ndarray:
@@ -85,12 +91,7 @@ def stretches(words: np.ndarray, seeds: np.ndarray, window: int) -> np.ndarray:
     np.add.at(edges, first, 1)
     np.add.at(edges, last, -1)
     near = np.flatnonzero(np.cumsum(edges)[:n] > 0)
-    ends = np.searchsorted(total, total[near] + MIN_WORDS)
-    begins = np.searchsorted(total, total[near + 1] - MIN_WORDS, side="right") - 1
-    found = np.concatenate(
-        [np.stack([near, ends], axis=1)[ends <= n], np.stack([begins, near + 1], axis=1)[begins >= 0]]
-    )
-    return np.unique(found, axis=0)
+    return np.unique(shortest(total, near), axis=0)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, doc_key``, the ``digests`` and ``words`` of its lines, and its ``fingerprints``."""
+    """``doc_id, doc_key``, the ``digests`` and ``words`` of its lines, and the stretches at its ``fingerprints``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,18 +111,21 @@ def document_lines(docs: DataFrame, window: int) -> DataFrame:
                 digests = line_digests(lines)
                 words = np.array([len(line.split()) for line in lines], dtype=np.int32)
                 hashes = np.frombuffer(digests, dtype=np.int64)[::2]
-                chosen = [{"line": i, "fingerprint": int(hashes[i])} for i in fingerprints(hashes, words, window)]
+                around = shortest(np.append(0, np.cumsum(words)), fingerprints(hashes, words, window))
+                chosen = [
+                    {"line": i, "fingerprint": key} for i, key in zip(around[:, 0].tolist(), stretch_keys(digests, around))
+                ]
                 found.append((digests, words.tobytes(), chosen))
             columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)] if found else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
 
     names = ["doc_id", "doc_key", "digests", "words", "fingerprints"]
-    kinds = [pa.binary(), pa.binary(), pa.list_(pa.struct([("line", pa.int32()), ("fingerprint", pa.int64())]))]
+    kinds = [pa.binary(), pa.binary(), pa.list_(pa.struct([("line", pa.int32()), ("fingerprint", pa.binary())]))]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return keyed(docs).mapInArrow(
         run,
         f"doc_id {kind}, doc_key binary, digests binary, words binary,"
-        " fingerprints array<struct<line: int, fingerprint: long>>",
+        " fingerprints array<struct<line: int, fingerprint: binary>>",
     )
 
 
@@ -154,14 +158,13 @@ def repeated_surroundings(lines: DataFrame, seeds: DataFrame, window: int) -> Da
     """``stretch, doc_id, doc_key, begin, end``: every stretch around the lines ``seeds`` of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_128_digest
         for batch in batches:
             found, owners, keys = [], [], []
             for row, (digests, words, at) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))):
                 around = stretches(np.frombuffer(words, dtype=np.int32), np.array(at), window)
                 found.append(around)
                 owners.append(np.full(len(around), row))
-                keys += [digest(digests[a * DIGEST_BYTES : b * DIGEST_BYTES]) for a, b in around.tolist()]
+                keys += stretch_keys(digests, around)
             if keys:
                 begins, ends = np.concatenate(found).astype(np.int32).T
                 documents = [batch.column(c).take(pa.array(np.concatenate(owners))) for c in (0, 1)]
@@ -193,7 +196,7 @@ def delete_repeated_lines(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     """``doc_id, text, deleted_lines`` for every row, repeated runs of lines deleted from the text.
 
     Runs of ``window`` words are sure to be found, shorter ones from
-    ``MIN_WORDS`` words where they hold a fingerprint.
+    ``MIN_WORDS`` words where a fingerprint stands at one of their ends.
 
     The copy in the row with the least id stays (null ids first), within a
     document the first one; rows equal in id and text are one document and

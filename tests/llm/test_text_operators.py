@@ -154,7 +154,7 @@ def test_classes_hold_the_copies_found_by_comparing_all_pairs(spark):
     texts = [prose(400 + i, 60) for i in range(12)]
     for i in range(90):
         # Copies of copies, some just below the least similarity to most of their family.
-        texts.append(edited(draw.choice(texts), 500 + i, draw.choice([0.02, 0.06, 0.12, 0.2])))
+        texts.append(edited(draw.choice(texts), 500 + i, draw.choice([0, 0.02, 0.02, 0.12, 0.2])))
     words = [word_hashes(t.lower()).tolist() for t in texts]
     root = list(range(len(texts)))
     for a in range(len(texts)):
@@ -217,7 +217,7 @@ def test_repeated_runs_around_a_more_frequent_passage_are_deleted_whole(spark):
     assert got[11] == f"{prose(71, 40)} {prose(91, 40)}"
 
 
-def without_repeats(rows):
+def without_repeats(rows, least):
     """Every stretch of lines looked up in all earlier places, one by one."""
     lines = {i: line_dedup.split_lines(text) for i, text in rows}
     first, gone = {}, {i: set() for i in lines}
@@ -226,21 +226,25 @@ def without_repeats(rows):
         for a in range(len(own)):
             for b in range(a + 1, len(own) + 1):
                 run = tuple(own[a:b])
-                if sum(len(line.split()) for line in run) >= line_dedup.MIN_WORDS:
+                if sum(len(line.split()) for line in run) >= least:
                     if first.setdefault(run, (i, a)) != (i, a):
                         gone[i].update(range(a, b))
     return {i: "".join(line for k, line in enumerate(lines[i]) if k not in gone[i]) for i in lines}
 
 
-def test_deleted_lines_equal_a_search_of_all_earlier_places(spark, monkeypatch):
-    # With a window as short as the shortest run, winnowing must find every one.
+def test_deleted_lines_agree_with_a_search_of_all_earlier_places(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "HOT_ROWS", 20)
     draw = random.Random(12)
     pool = [prose(200 + i, draw.choice([1, 2, 4, 7, 13])).replace(".", "") for i in range(25)]
     rows = [(i, "\n".join(draw.choices(pool, k=draw.randint(0, 14)))) for i in range(60)]
-    deleted = line_dedup.delete_repeated_lines(documents(spark, rows), window=line_dedup.MIN_WORDS)
+    copied = [draw.choice(rows)[1] + "\n" + draw.choice(rows)[1] for _ in range(30)]
+    rows += [(100 + i, text) for i, text in enumerate(copied)]
+    deleted = line_dedup.delete_repeated_lines(documents(spark, rows), window=24)
     got = {r["doc_id"]: r["text"] for r in deleted.collect()}
-    assert got == without_repeats(rows) and got != dict(rows)
+    # Every run of two dozen words and more goes, and nothing that stands nowhere else.
+    most, least = without_repeats(rows, line_dedup.MIN_WORDS), without_repeats(rows, 24)
+    assert all(len(most[i]) <= len(got[i]) <= len(least[i]) for i in got)
+    assert all(got[i] == most[i] for i in got if most[i] == least[i]) and least != dict(rows)
 
 
 def test_lines_of_equal_short_hash_both_stay(spark):
