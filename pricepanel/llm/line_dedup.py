@@ -91,7 +91,9 @@ def stretches(words: np.ndarray, seeds: np.ndarray, window: int) -> np.ndarray:
     np.add.at(edges, first, 1)
     np.add.at(edges, last, -1)
     near = np.flatnonzero(np.cumsum(edges)[:n] > 0)
-    return np.unique(shortest(total, near), axis=0)
+    # Sorted as single numbers, which takes far less time than as pairs.
+    found = np.unique(shortest(total, near) @ np.array([1 << 32, 1]))
+    return np.stack([found >> 32, found & 0xFFFFFFFF], axis=1)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
