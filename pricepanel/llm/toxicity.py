@@ -1,7 +1,9 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained on labelled documents: one on ordinary
-text, one on wording that only toxic text uses. A window of text that gets
+Two zstandard dictionaries are trained on labelled documents: one on windows of
+ordinary text, one on windows of toxic text. Most of a toxic document reads like
+any other, so its windows are short, and only those found in clearly more toxic
+than ordinary documents train the toxic dictionary. A window of text that gets
 shorter when the toxic dictionary stands before the ordinary one shares
 wording with toxic text. How many bytes a document's windows save is turned
 into a probability by a curve fitted on the training documents.
@@ -9,8 +11,9 @@ into a probability by a curve fitted on the training documents.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +32,14 @@ ORDINARY_BYTES = 32768
 TOXIC_BYTES = 2048
 # Windows of ordinary text its dictionary is trained on.
 ORDINARY_WINDOWS = 60_000
-# A word marks toxic text if it stands in so many different surroundings there
-# (as a share of the toxic documents), and in no ordinary document.
-MIN_CONTEXT_SHARE = 0.01
-MIN_CONTEXTS = 3
+# Words in a row that a window of toxic text has at most.
+PHRASE_WORDS = 3
+# A window trains the toxic dictionary if at least this many toxic documents hold
+# it (also as a share of them), at twice the rate expected or more, and with a
+# likelihood ratio against chance of at least this much.
+MIN_DOCUMENTS = 3
+MIN_DOCUMENT_SHARE = 0.02
+MIN_LIKELIHOOD_RATIO = 25.0
 # Labelled documents the dictionaries and the curve are fitted on at most, and
 # the longest of them; scoring has no such bounds.
 MAX_TRAINING_DOCS = 8_000
@@ -65,23 +72,48 @@ def content(dictionary: zstd.ZstdCompressionDict) -> bytes:
     return data[at + len(distances) :] if at >= 0 else data
 
 
-def toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Words that mark toxic text, once per surrounding they stand in, so copies count once."""
-    known = set()
-    for data in ordinary:
-        known.update(WORD.findall(data))
-    contexts = defaultdict(set)
-    for data in toxic:
-        words = [b"", *WORD.findall(data), b""]
-        for before, word, after in zip(words, words[1:], words[2:]):
-            if word not in known:
-                contexts[word].add((before, after))
-    least = max(MIN_CONTEXTS, MIN_CONTEXT_SHARE * len(toxic))
+def phrases(data: bytes) -> dict[bytes, tuple[bytes, bytes]]:
+    """Windows of a few words in a text, each with the words around its first place."""
+    words = [b"", *WORD.findall(data), b""]
+    found: dict[bytes, tuple[bytes, bytes]] = {}
+    for n in range(1, PHRASE_WORDS + 1):
+        for at in range(1, len(words) - n):
+            found.setdefault(b" ".join(words[at : at + n]), (words[at - 1], words[at + n]))
+    return found
+
+
+def documents_with(known: set[bytes], texts: list[bytes]) -> Counter[bytes]:
+    """How many texts hold each known window; copies, with the same words around it, count once."""
+    places = {(phrase, around) for data in texts for phrase, around in phrases(data).items() if phrase in known}
+    return Counter(phrase for phrase, _ in places)
+
+
+def likelihood_ratio(n_toxic: int, n_ordinary: int, share: float) -> float:
+    """How much better own rates explain the counts than one common rate; 0 below twice that rate.
+
+    ``share`` is that of toxic text in all text.
+    """
+    toxic, ordinary = float(n_toxic), n_ordinary + 0.5
+    expected = (toxic + ordinary) * share
+    if toxic < 2 * expected:
+        return 0.0
+    rest = toxic + ordinary - expected
+    return 2 * (toxic * math.log(toxic / expected) + ordinary * math.log(ordinary / rest))
+
+
+def toxic_windows(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Windows of toxic text that set it apart from ordinary text, once per document with them."""
+    least = max(MIN_DOCUMENTS, MIN_DOCUMENT_SHARE * len(toxic))
+    counts = Counter(phrase for data in toxic for phrase in phrases(data))
+    known = {phrase for phrase, n in counts.items() if n >= least}
+    in_toxic, in_ordinary = documents_with(known, toxic), documents_with(known, ordinary)
+    n_bytes = sum(map(len, toxic)) + 1
+    share = n_bytes / (n_bytes + sum(map(len, ordinary)) + 1)
     return [
-        b" " + word + b" "
-        for word, found in sorted(contexts.items())
-        if len(found) >= least
-        for _ in found
+        b" " + phrase + b" "
+        for phrase, n in sorted(in_toxic.items())
+        if n >= least and likelihood_ratio(n, in_ordinary[phrase], share) >= MIN_LIKELIHOOD_RATIO
+        for _ in range(n)
     ]
 
 
@@ -89,8 +121,9 @@ def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes
     """The text of the ordinary and of the toxic dictionary."""
     plain = [window for data in ordinary for window in windows(data)]
     step = max(1, len(plain) // ORDINARY_WINDOWS)
-    marks = toxic_words(toxic, ordinary)
-    return train(plain[::step], ORDINARY_BYTES), train(marks * 20, TOXIC_BYTES, k=40, d=6)
+    # Training wants far more text than the dictionary holds, so the windows are repeated.
+    marked = toxic_windows(toxic, ordinary) * 5
+    return train(plain[::step], ORDINARY_BYTES), train(marked, TOXIC_BYTES, k=24, d=6)
 
 
 def train(samples: list[bytes], size: int, **options: int) -> bytes:
@@ -196,7 +229,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row; only the text decides the score.
 
     Null and empty texts score like text without any toxic wording. Without
-    labels all documents score 0.5. Other columns are ignored.
+    labels all documents score 0.5. Repeated rows each give a row. Other columns
+    are ignored.
     """
     ship_package(docs.sparkSession)
     scorer = fit(training_rows(docs, labels))

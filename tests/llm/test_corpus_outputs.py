@@ -224,6 +224,28 @@ def test_toxicity_is_told_on_documents_never_trained_on(spark):
     assert {r["score"] for r in unlabelled} == {0.5}
 
 
+def test_toxic_wording_is_learned_though_ordinary_documents_quote_it():
+    # Made-up marker words, and a pair of common words, stand for toxic wording.
+    marks = ["grumblefex", "snorkwart", "blatherpox", "wooden spoon"]
+    rows = []
+    for i in range(900):
+        words = prose(i, 90).split(" ")
+        if i % 5 == 0:
+            for at in (20, 50, 70):
+                words[at] = marks[(i // 10 + at) % 4]
+        elif i % 30 == 1:
+            words[40] = marks[i % 3]
+        elif i % 3 == 1:
+            words[30], words[60] = "wooden", "spoon"
+        rows.append((" ".join(words), int(i % 5 == 0)))
+    texts = [[toxicity.lowered(t) for t, label in rows if label == kind] for kind in (1, 0)]
+    assert {b" %s " % mark.encode() for mark in marks} <= set(toxicity.toxic_windows(*texts))
+    scorer = toxicity.fit(rows[:600])
+    found = np.array([scorer.savings(text, *scorer.compressors()) for text, _ in rows[600:]])
+    predicted = scorer.probability(found) >= toxicity.THRESHOLD
+    assert (predicted == [label == 1 for _, label in rows[600:]]).mean() >= 0.9
+
+
 def test_pipeline_stages_take_effect(spark, workdir):
     item = prose(500, 30)
     rows = [(i, prose(i, 150), "ab"[i % 2]) for i in range(40)]
