@@ -26,6 +26,8 @@ MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 # Alignment score over that of a perfect copy, and the score it must have at least.
 MIN_SIMILARITY = 0.5
 MIN_SCORE = 7.0
+# So many words quoted in a row are a copy, however small a part of the item they are.
+QUOTE_SCORE = 30.0
 # Benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
@@ -111,7 +113,8 @@ def matches(text: str | None, index: SeedIndex) -> list[tuple[int, float, int]]:
         target = index.items[item]
         scored = align(target, [words[a:b] for a, b in spans])
         (score, end), (first, _) = max(zip(scored, spans), key=lambda s: s[0][0])
-        if score >= max(MIN_SIMILARITY * MATCH * len(target), min(MIN_SCORE, len(target))):
+        enough = max(MIN_SIMILARITY * MATCH * len(target), min(MIN_SCORE, len(target)))
+        if score >= min(enough, QUOTE_SCORE):
             found.append((item, score / (MATCH * len(target)), first + end + 1))
     return found
 
