@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -42,12 +43,14 @@ DOCUMENT_BANDS = (
     (102400, 1.80, 3.00),
 )
 CHUNK_BAND = (1.55, 2.33)
-# A document goes when more than this share of its chunks is out of the band.
+# A document goes when more than this share of its chunks is out of the band, or
+# more than so many in a row: 20 KB of encoded text are too much in any length.
 MAX_BAD_CHUNKS = 0.25
+MAX_BAD_RUN = 5
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, bad_chunks double, base_failed boolean, kept boolean"
+    "ratio double, bad_chunks double, bad_run long, base_failed boolean, kept boolean"
 )
 
 
@@ -70,23 +73,24 @@ def duplicate_lines(text: str) -> int:
 
 def compression(
     data: bytes, compressor: zstandard.ZstdCompressor, chunk_band: tuple[float, float]
-) -> tuple[float, float]:
-    """Ratio of the whole text, and the share of its chunks outside the chunk band.
+) -> tuple[float, float, int]:
+    """Ratio of the whole text, the share of its chunks outside the chunk band, and their longest run.
 
     The last chunk reaches back to full size, so all chunks compare alike.
     """
     if not data:
-        return 1.0, 0.0
+        return 1.0, 0.0, 0
     ratio = len(data) / len(compressor.compress(data))
     if len(data) <= CHUNK_BYTES:
-        return ratio, 0.0
+        return ratio, 0.0, 0
     starts = [*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), len(data) - CHUNK_BYTES]
     low, high = chunk_band
-    bad = sum(
+    bad = [
         not low <= CHUNK_BYTES / len(compressor.compress(data[at : at + CHUNK_BYTES])) <= high
         for at in starts
-    )
-    return ratio, bad / len(starts)
+    ]
+    longest = max(sum(run) for _, run in groupby(bad))
+    return ratio, sum(bad) / len(bad), longest
 
 
 def measure(text: str | None, compressor, bands=DOCUMENT_BANDS, chunk_band=CHUNK_BAND) -> tuple:
@@ -97,7 +101,7 @@ def measure(text: str | None, compressor, bands=DOCUMENT_BANDS, chunk_band=CHUNK
     repeated = repeated_words(words)
     base_failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
     data = text.encode("utf-8", "surrogatepass")
-    ratio, bad_chunks = compression(data, compressor, chunk_band)
+    ratio, bad_chunks, bad_run = compression(data, compressor, chunk_band)
     _, low, high = bands[bisect_right(bands, len(data), key=lambda band: band[0]) - 1]
     return (
         n,
@@ -107,8 +111,12 @@ def measure(text: str | None, compressor, bands=DOCUMENT_BANDS, chunk_band=CHUNK
         repeated,
         ratio,
         bad_chunks,
+        bad_run,
         base_failed,
-        not base_failed and low <= ratio <= high and bad_chunks <= MAX_BAD_CHUNKS,
+        not base_failed
+        and low <= ratio <= high
+        and bad_chunks <= MAX_BAD_CHUNKS
+        and bad_run <= MAX_BAD_RUN,
     )
 
 

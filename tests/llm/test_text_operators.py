@@ -69,6 +69,17 @@ def test_quality_rules_reject_what_does_not_read_like_prose(spark):
     assert [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_an_encoded_stretch_shows_in_any_length(spark):
+    draw = random.Random(6)
+    encoded = "".join(draw.choice("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789+/") for _ in range(40_000))
+    clean = prose(1, 60_000)
+    docs = documents(spark, [(1, clean), (2, clean[:150_000] + " " + encoded + " " + clean[150_000:])])
+    bands = ((0, 0.0, 100.0),)
+    got = {r["doc_id"]: r for r in quality_rules.quality_measures(docs, bands).collect()}
+    assert got[1]["kept"] and got[1]["bad_run"] <= 1
+    assert not got[2]["kept"] and got[2]["bad_chunks"] < quality_rules.MAX_BAD_CHUNKS and got[2]["bad_run"] >= 9
+
+
 def test_benchmark_copies_are_found_and_clean_documents_left_alone(spark):
     items = [(i, prose(100 + i, 30)) for i in range(20)] + [(90, None), (91, ""), (92, "two words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -83,6 +94,15 @@ def test_benchmark_copies_are_found_and_clean_documents_left_alone(spark):
     assert clean.columns == docs.columns and clean.count() == len(ODD)
 
 
+def test_a_long_quote_from_a_longer_item_is_a_copy(spark):
+    item = prose(700, 200).split(" ")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    quotes = {1: item[:90], 2: item[60:100], 3: item[-35:], 4: item[80:100]}
+    rows = [(i, " ".join([prose(i, 90), *quote, prose(i + 50, 90)])) for i, quote in quotes.items()]
+    found = decontamination.find_benchmark_items(documents(spark, rows), benchmark)
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 2, 3]
+
+
 def test_local_alignment_matches_the_cell_by_cell_recurrence():
     draw = random.Random(2)
     for _ in range(60):
