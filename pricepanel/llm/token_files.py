@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,13 +212,16 @@ def read_file(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
             start += length
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> list[dict]:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, stored_order: bool = False
+) -> list[dict]:
     """Encode every document and write the files; returns one entry per file, in order.
 
     Documents are range-partitioned by id and sorted, so one task writes one
     run of ids. A task that Spark repeats writes a new file; only files of
     tasks that finished are listed in ``files.json``. A null text is empty and
     still gets its end id; null ids come first; rows of one id go by text.
+    With ``stored_order``, rows stay as the Parquet files behind ``docs`` hold them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -238,23 +242,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str) -> list
         path = f"{folder}/ids-{uuid.uuid4().hex}.ids8b"
         n_docs, n_ids = write_file(path, _with_first(first, documents))
         yield pa.RecordBatch.from_pylist(
-            [{"path": path, "first": first[0], "n_docs": n_docs, "n_ids": n_ids}], schema
+            [{"path": path, "part": TaskContext.get().partitionId(), "n_docs": n_docs, "n_ids": n_ids}], schema
         )
 
     schema = pa.schema(
-        [("path", pa.string()), ("first", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]
+        [("path", pa.string()), ("part", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]
     )
     system, name = fs.FileSystem.from_uri(folder)
     system.create_dir(name, recursive=True)
+    place = {"file": "_metadata.file_path", "row": "_metadata.row_index"} if stored_order else {}
+    keys = list(place) or ["doc_id"]
     rows = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(run, "path string, first long, n_docs long, n_ids long")
+        docs.select(F.col("doc_id").cast("long"), "text", *[F.col(c).alias(k) for k, c in place.items()])
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys, "text")
+        .select("doc_id", "text")
+        .mapInArrow(run, "path string, part long, n_docs long, n_ids long")
         .collect()
     )
     files, start = [], 0
-    for row in sorted(rows, key=lambda r: (r["first"] is not None, r["first"] or 0)):
+    for row in sorted(rows, key=lambda r: r["part"]):
         files.append({**row.asDict(), "start": start})
         start += row["n_ids"]
     with system.open_output_stream(f"{name}/files.json") as out:
@@ -299,11 +306,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_path: str, stored_order: bool = False) -> DataFrame:
     """Write ``docs`` as token files below the checkpoint folder and digest what they hold."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "token-ids")
-    write_token_files(docs, folder, tokenizer_path)
+    write_token_files(docs, folder, tokenizer_path, stored_order)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

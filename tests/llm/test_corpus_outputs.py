@@ -39,6 +39,15 @@ def test_remembered_words_give_the_tokenizers_own_ids():
         assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_token_files_can_keep_the_stored_order(spark, workdir):
+    rows = [(i * 7 % 40, f"text {i}") for i in range(40)] + [(3, None), (None, "last")]
+    documents(spark, rows).coalesce(1).write.parquet(f"{workdir}/docs")
+    stored = spark.read.parquet(f"{workdir}/docs")
+    token_files.write_token_files(stored, f"{workdir}/ids", tokenizer_path(), stored_order=True)
+    got = token_files.read_token_files(spark, f"{workdir}/ids").orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [doc_id for doc_id, _ in rows]
+
+
 def test_token_files_hold_every_document_in_order(spark, workdir):
     rows = [(5, "five words stand right here"), (None, "no id"), (2, None), (3, ""), (-4, prose(1, 40_000)), (2, "b")]
     token_files.write_token_files(documents(spark, rows), workdir, tokenizer_path())
