@@ -35,8 +35,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token-id files and return each row's position, length and checksum in them."""
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Write token-id files in the order of the mix; return each row's position, length and checksum in them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_digests(docs, tokenizer, stored_order=True)
 
 
 STAGES = [
