@@ -7,19 +7,21 @@ import numpy as np
 from pricepanel.llm.words import shingles
 
 ANCHOR_WORDS = 5
+# Texts with more edits than this are aligned row by row.
+FEW_EDITS = 8
 
 
 def edit_distance(a: list[int], b: list[int], most: int) -> int:
     """Words to insert, delete or replace to turn ``a`` into ``b``; ``most + 1`` if more are needed.
 
-    Walks only the diagonals within the band of ``most`` edits, and on each
-    keeps the furthest point reached, so the work grows with the edits.
+    Walks the diagonals near the main one first, and on each keeps the furthest
+    point reached, so the work for a few edits grows with the edits alone.
     """
     n, m = len(a), len(b)
     if abs(n - m) > most:
         return most + 1
     reached: dict[int, int] = {}
-    for edits in range(most + 1):
+    for edits in range(min(most, FEW_EDITS) + 1):
         now = {}
         for diagonal in range(-edits, edits + 1):
             x = max(
@@ -38,7 +40,25 @@ def edit_distance(a: list[int], b: list[int], most: int) -> int:
             if x == n and y == m:
                 return edits
         reached = now
-    return most + 1
+    return most + 1 if most <= FEW_EDITS else min(_distance_by_rows(a, b), most + 1)
+
+
+def _distance_by_rows(a: list[int], b: list[int]) -> int:
+    """The edit distance by Myers' method: the bits of two integers hold a row's steps up and down."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    up, down, distance = full, 0, len(a)
+    for word in b:
+        equal = places.get(word, 0)
+        across = (((equal & up) + up) ^ up) | equal
+        more = down | (full & ~(across | up))
+        less = up & across
+        distance += bool(more & last) - bool(less & last)
+        more, less, steep = more << 1 | 1, less << 1, equal | down
+        up, down = full & (less | ~(steep | more)), full & more & steep
+    return distance if a else len(b)
 
 
 def anchors(a: np.ndarray, b: np.ndarray, band: int) -> list[tuple[int, int]]:

@@ -6,12 +6,12 @@ agree in a sketch about as often as their wording agrees in order, which edits
 change little. Texts count as copies only if a banded alignment finds them
 alike; copies of copies form one class.
 
-Texts that share a sketch form a group with one text as its center. In every
-round a text is compared with one center only, the one it shares most groups
-with, so comparisons grow with the number of texts and not with the square of a
-group's size. Where groups still hold different classes they get other centers.
-Then come groups of texts that share several sketches at once: there a text
-meets those most like it, however many others are somewhat like it.
+Texts that share a sketch form a group. First a text is compared with one center
+only, the one it shares most groups with, which joins most copies at a cost that
+grows with the number of texts. Then, where a group still holds different
+classes, its texts are compared across them, so no pair that shares a sketch is
+left out. Large groups are cut into blocks for that, and pairs that differ in too
+many words are told apart by word counts alone.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ MIN_SIMILARITY = 0.8
 # million times; one that agrees by 0.5 once in a hundred.
 SKETCHES = 16
 RUNS_PER_SKETCH = 2
-# Whether each round of comparisons looks at groups that share several sketches, or one.
-ROUNDS = (False, False, False, True, True, True)
+# Groups are cut into blocks of about this many words, where every text counts as some words more.
+BLOCK_WORDS = 200_000
+WORDS_PER_TEXT = 200
+# Word counts are compared over this many bins of word hashes.
+COUNT_BINS = 256
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -102,29 +105,40 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 
 
 def sketch_groups(sketched: DataFrame) -> DataFrame:
-    """``sketch, close, text_key, n_words, shared`` of the texts that share a sketch with another one.
+    """``sketch, text_key, n_words, shared`` of the texts that share a sketch with another one.
 
-    ``close`` groups are those of texts with three sketches in common.
     ``shared`` counts the texts met over all sketches. An original meets more
     texts than each of its copies does.
     """
-    several = F.transform(
-        F.sequence(F.lit(0), F.size("sketches") - 1),
-        lambda i: F.xxhash64(*[F.get("sketches", (i + step) % F.size("sketches")) for step in (0, 1, 5)]),
-    )
-    keys = F.concat(
-        F.transform(F.array_distinct("sketches"), lambda x: F.struct(x.alias("sketch"), F.lit(False).alias("close"))),
-        F.transform(F.array_distinct(several), lambda x: F.struct(x.alias("sketch"), F.lit(True).alias("close"))),
-    )
     members = (
         sketched.where(F.size("sketches") > 0)
         .dropDuplicates(["text_key"])
-        .select("text_key", "n_words", F.inline(keys))
+        .select("text_key", "n_words", F.explode(F.array_distinct("sketches")).alias("sketch"))
     )
-    sizes = members.groupBy("sketch", "close").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    grouped = members.join(sizes, ["sketch", "close"])
+    sizes = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    grouped = members.join(sizes, "sketch")
     met = grouped.groupBy("text_key").agg(F.sum("size").alias("shared"))
-    return grouped.join(met, "text_key").select("sketch", "close", "text_key", "n_words", "shared")
+    return grouped.join(met, "text_key").select("sketch", "text_key", "n_words", "shared")
+
+
+def center_pairs(groups: DataFrame) -> DataFrame:
+    """Every text ``a`` with one center ``b``, the one that it shares most groups with.
+
+    The center of a group is the text that meets most others. Texts whose
+    lengths alone put them too far apart are left out.
+    """
+    centers = groups.groupBy("sketch").agg(F.max(F.struct("shared", "text_key", "n_words")).alias("center"))
+    shorter, longer = (f("n_words", "center.n_words") for f in (F.least, F.greatest))
+    return (
+        groups.join(centers, "sketch")
+        .where(F.col("text_key") != F.col("center.text_key"))
+        .where(shorter >= MIN_SIMILARITY * longer)
+        .groupBy(F.col("text_key").alias("a"), F.col("center.text_key").alias("b"))
+        .agg(F.count(F.lit(1)).alias("groups"), F.first("center.shared").alias("shared"))
+        .groupBy("a")
+        .agg(F.max(F.struct("groups", "shared", "b")).alias("best"))
+        .select("a", "best.b")
+    )
 
 
 def unsettled(groups: DataFrame, classes: DataFrame) -> DataFrame:
@@ -145,46 +159,50 @@ def unsettled(groups: DataFrame, classes: DataFrame) -> DataFrame:
         .where("least <> greatest")
     )
     return members.join(mixed, "sketch").select(
-        "sketch", "text_key", "n_words", "shared", "root", (F.col("root") != F.col("main.root")).alias("apart")
+        "sketch", "text_key", "n_words", "root", (F.col("root") != F.col("main.root")).alias("apart")
     )
 
 
-def candidate_pairs(groups: DataFrame, compared: DataFrame | None) -> DataFrame:
-    """Every text ``a`` with a center ``b`` of another class, the one that it shares most groups with.
+def block_pairs(mixed: DataFrame) -> DataFrame:
+    """The texts of unsettled groups, once for every pair of blocks (``one, other``) to compare.
 
-    The center of a group is the text that meets most others, after the first
-    round one outside the class of that text. Texts whose lengths alone put
-    them too far apart are left out, and so are pairs ``compared`` before.
+    Blocks 0, 1, ... hold the texts ``apart``; they are compared with each other
+    and with the blocks -1, -2, ... of the main class, which is not compared
+    with itself. ``block`` is the text's own.
     """
-    place = F.struct(F.col("apart") & F.lit(compared is not None), "shared", "text_key", "n_words", "root")
-    centers = groups.groupBy("sketch").agg(F.max(place).alias("center"))
-    shorter, longer = (f("n_words", "center.n_words") for f in (F.least, F.greatest))
-    center = F.col("center.text_key")
-    pairs = (
-        groups.join(centers, "sketch")
-        .where(F.col("root") != F.col("center.root"))
-        .where(shorter >= MIN_SIMILARITY * longer)
-        .groupBy("text_key", center.alias("b"))
-        .agg(F.count(F.lit(1)).alias("groups"), F.first("center.shared").alias("shared"))
-        .withColumnRenamed("text_key", "a")
-    )
-    if compared is not None:
-        for a, b in (("a", "b"), ("b", "a")):
-            known = compared.select(F.col(a).alias("a"), F.col(b).alias("b"))
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-    return pairs.groupBy("a").agg(F.max(F.struct("groups", "shared", "b")).alias("best")).select("a", "best.b")
+    weight = F.col("n_words") + WORDS_PER_TEXT
+
+    def blocks(part: Column) -> Column:
+        return F.ceil(F.sum(F.when(part, weight).otherwise(0)) / BLOCK_WORDS)
+
+    sizes = mixed.groupBy("sketch").agg(blocks(F.col("apart")).alias("rest"), blocks(~F.col("apart")).alias("main"))
+    place = F.xxhash64("text_key", "sketch")
+    block = F.when(F.col("apart"), F.pmod(place, "rest")).otherwise(-1 - F.pmod(place, "main"))
+    rest = F.sequence(F.lit(0).cast("long"), F.col("rest") - 1)
+    main = F.sequence(F.lit(-1).cast("long"), -F.col("main"), F.lit(-1).cast("long"))
+    tasks = F.when(
+        F.col("apart"),
+        F.concat(
+            F.transform(
+                rest, lambda i: F.struct(F.greatest("block", i).alias("one"), F.least("block", i).alias("other"))
+            ),
+            F.transform(main, lambda i: F.struct(F.col("block").alias("one"), i.alias("other"))),
+        ),
+    ).otherwise(F.transform(rest, lambda i: F.struct(i.alias("one"), F.col("block").alias("other"))))
+    placed = mixed.join(sizes, "sketch").withColumn("block", block)
+    return placed.select("sketch", "text_key", "root", "block", F.inline(tasks))
 
 
 def texts_of(keys: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
-    """``text_key, text`` for the wanted keys, read from one document each."""
+    """``text_key, text, sketches`` for the wanted keys, read from one document each."""
     holders = (
         sketched.join(keys, "text_key", "left_semi")
         .groupBy("text_key")
-        .agg(F.min("doc_id").alias("holder"))
+        .agg(F.min("doc_id").alias("holder"), F.first("sketches").alias("sketches"))
     )
     texts = docs.select("doc_id", text_key(F.col("text")), "text")
     same = texts.doc_id.eqNullSafe(holders.holder) & (texts.text_key == holders.text_key)
-    return texts.join(holders, same, "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
+    return texts.join(holders, same).select(texts.text_key, "text", "sketches").dropDuplicates(["text_key"])
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -213,12 +231,45 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def copy_classes(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
-    """``node, root`` for every text with near copies.
+def link_blocks(members: pa.Table) -> pa.Table:
+    """Links ``a, b`` between the classes of two blocks of one group.
 
-    Every round compares the texts of the groups that hold different classes
-    with one center each, at most one comparison a text.
+    A pair that shares several sketches is compared in the group of the first
+    one only, and not at all if links found here join its classes already.
     """
+    sketch, one, other = (members.column(c)[0].as_py() for c in ("sketch", "one", "other"))
+    block = members.column("block").to_numpy()
+    names, roots = np.unique(np.array(members.column("root").to_pylist(), dtype=object), return_inverse=True)
+    drawn = np.array(members.column("sketches").to_pylist(), dtype=np.int64)
+    links = []
+    with np.errstate(over="ignore"):
+        words = [text_words(text.as_py()) for text in members.column("text")]
+        bins = [np.bincount((w % np.uint64(COUNT_BINS)).astype(np.int64), minlength=COUNT_BINS) for w in words]
+        counts, sizes = np.array(bins, dtype=np.int32), np.array([len(w) for w in words])
+        for i in np.flatnonzero(block == one):
+            partners = np.flatnonzero((block == other) & (roots != roots[i]))
+            if one == other:
+                partners = partners[partners > i]
+            longer = np.maximum(sizes[i], sizes[partners])
+            most = ((1 - MIN_SIMILARITY) * longer + 1e-9).astype(np.int64)
+            near = np.abs(sizes[i] - sizes[partners]) <= most
+            partners, most = partners[near], most[near]
+            common = drawn[partners] == drawn[i]
+            first = drawn[i][common.argmax(axis=1)] == sketch
+            partners, most = partners[first], most[first]
+            # Words that only one of the texts has must all be edited.
+            more = counts[i] - counts[partners]
+            partners = partners[np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1)) <= most]
+            for j in partners:
+                if roots[i] != roots[j] and edit_similarity(words[i], words[j], MIN_SIMILARITY) >= MIN_SIMILARITY:
+                    links.append((names[roots[i]], names[roots[j]]))
+                    roots[roots == roots[j]] = roots[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def copy_classes(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """``node, root`` for every text with near copies."""
     spark = docs.sparkSession
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -226,21 +277,20 @@ def copy_classes(sketched: DataFrame, docs: DataFrame, folder: str) -> DataFrame
         return spark.read.parquet(f"{folder}/{name}")
 
     groups = stored(sketch_groups(sketched), "groups")
-    texts = stored(texts_of(groups.where("not close").select("text_key").distinct(), sketched, docs), "texts")
-    classes = spark.createDataFrame([], "node binary, root binary")
-    compared = links = None
-    for turn, close in enumerate(ROUNDS):
-        wanted = groups.where("close" if close else "not close").drop("close")
-        mixed = stored(unsettled(wanted, classes), f"unsettled-{turn}")
-        if mixed.isEmpty():
-            continue
-        pairs = stored(candidate_pairs(mixed, compared), f"pairs-{turn}")
-        found = stored(similar_pairs(pairs, texts), f"links-{turn}")
-        compared = pairs if compared is None else compared.unionAll(pairs)
-        if not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            classes = connected_components(links)
-    return classes
+    texts = stored(texts_of(groups.select("text_key").distinct(), sketched, docs), "texts")
+    classes = connected_components(stored(similar_pairs(center_pairs(groups), texts), "center-links"))
+    mixed = stored(unsettled(groups, classes), "unsettled")
+    if mixed.isEmpty():
+        return classes
+    blocks = block_pairs(mixed).join(texts, "text_key").groupBy("sketch", "one", "other")
+    links = stored(blocks.applyInArrow(link_blocks, "a binary, b binary"), "class-links")
+    if links.isEmpty():
+        return classes
+    # These links join whole classes, so only their roots are grouped again.
+    joined = connected_components(links)
+    moved = classes.join(joined.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+    alone = joined.join(classes, "node", "left_anti")
+    return moved.select("node", F.coalesce("top", "root").alias("root")).unionByName(alone)
 
 
 def classify_texts(docs: DataFrame) -> DataFrame:

@@ -200,6 +200,30 @@ def test_copies_alike_only_to_their_original_share_its_class(spark):
     assert {r["class_id"] for r in got} == {1} and len(got) == len(rows)
 
 
+def test_no_copy_is_lost_among_many_texts_with_a_common_passage(spark):
+    passage = prose(30, 60)
+    # Made-up pairs: all texts share the passage, and only the two of a pair are alike.
+    texts = [f"{passage} {prose(600 + i // 2, 60)}" for i in range(240)]
+    texts = [edited(t, 900 + i, 0.06) if i % 2 else t for i, t in enumerate(texts)]
+    words = [word_hashes(t.lower()) for t in texts]
+    with np.errstate(over="ignore"):
+        drawn = [set(order_minhash.sketches(w).tolist()) for w in words]
+    alike = [
+        (a, b)
+        for a in range(len(texts))
+        for b in range(a)
+        if drawn[a] & drawn[b] and edit_similarity(words[a], words[b], 0.8) >= 0.8
+    ]
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(documents(spark, enumerate(texts))).collect()}
+    assert len(alike) > 100 and [pair for pair in alike if got[pair[0]] != got[pair[1]]] == []
+    assert len(set(got.values())) == len(texts) - len(alike)
+
+
+def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "BLOCK_WORDS", 2_000)
+    test_no_copy_is_lost_among_many_texts_with_a_common_passage(spark)
+
+
 def test_repeated_runs_of_lines_are_deleted_after_their_first_copy(spark):
     passage = prose(9, 70)
     rows = [
