@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel import jobs
 from pricepanel.functions.html_tables import extract_tables
@@ -67,6 +68,14 @@ def test_an_error_names_a_few_rejected_reports(spark, workdir):
     assert spark.read.parquet(failed.value.rejects).count() == 15
 
 
+def test_a_task_holds_few_reports_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "REPORTS_PER_TASK", 4)
+    bodies = extraction.report_bodies(reports(spark, [page("1")] * 400))
+    placed = bodies.select("report_id", F.spark_partition_id().alias("task")).distinct().collect()
+    tasks = [r.task for r in placed]
+    assert len(placed) == 400 and max(tasks.count(t) for t in set(tasks)) <= 20
+
+
 def test_only_span_attributes_span():
     cells = '<td data-colspan="3">a</td><td title="colspan=3">b</td><td COLSPAN = \'2\' colspan=5>c</td><td colspan=2>d</td>'
     assert extract_tables(f"<table><tr>{cells}</tr></table>".encode()) == [[["a", "b", "c", "c", "d", "d"]]]
