@@ -52,9 +52,11 @@ def price_versions(prices: DataFrame, fetches: DataFrame) -> DataFrame:
 
     ``prices`` holds the price rows of each fetch (``source_url``,
     ``fetched_at``), ``fetches`` is :func:`counted_fetches`. Prices are equal to
-    6 decimals, NULL only to NULL.
+    6 decimals, NULL only to NULL. Prices are gathered by report address, with a
+    bounded number of fetches in each task.
     """
-    numbered = prices.join(fetches.drop("report_id"), ["source_url", "fetched_at"])
+    tasks = extraction.tasks_for_reports(prices.sparkSession, fetches.count())
+    numbered = prices.join(fetches.drop("report_id"), ["source_url", "fetched_at"]).repartition(tasks, "source_url")
     order = Window.partitionBy(*PRICE_KEY).orderBy("number")
     same = F.round("precio_kg", 6).eqNullSafe(F.lag(F.round("precio_kg", 6)).over(order))
     follows = F.coalesce(F.lag("number").over(order) == F.col("number") - 1, F.lit(False))

@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from pricepanel import jobs
-from pricepanel.plans import marts, revisions, staging, star
+from pricepanel.plans import extraction, marts, revisions, staging, star
 from pricepanel.sources.raw_store import UPSERT_PRICE_UPDATES_SQL
 from pricepanel.sources.tables import read_city_seed, read_price_reports, read_raw_prices
 from tests.bruteforce_reports import report_rows
@@ -137,3 +137,20 @@ def test_reconciliation_counts_equal_and_different_prices(spark):
         ("landed only", 1, 0, 0, 0, two, None),
         ("one", 5, 6, 4, 1, one, three),
     ]
+
+
+def test_a_task_holds_the_prices_of_few_fetches(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "REPORTS_PER_TASK", 4)
+    at = F.timestamp_seconds(F.lit(1_700_000_000))
+    marks = spark.range(400).select(
+        F.col("id").alias("report_id"), F.col("id").cast("string").alias("source_url"), at.alias("fetched_at"),
+        F.lit(True).alias("accepted"),
+    )
+    prices = marks.select(
+        "source_url", "fetched_at", F.lit("e").alias("estado"), F.lit("c").alias("ciudad"),
+        F.lit(dt.date(2024, 1, 2)).alias("fecha"), F.lit("tortillerias").alias("canal"), F.lit(2024).alias("anio"),
+        F.lit(1).alias("mes"), F.lit(20.0).alias("precio_kg"),
+    )
+    versions = revisions.price_versions(prices, revisions.counted_fetches(marks))
+    tasks = [r.task for r in versions.select("source_url", F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 400 and max(tasks.count(t) for t in set(tasks)) <= 20
