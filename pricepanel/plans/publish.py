@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from pricepanel.plans import marts, quality, staging, star
 from pricepanel.schemas import PUBLISHED_MODELS
+from pricepanel.session import TABLE_COMPRESSION
 
 # What each model is built from, directly or through other models.
 BUILT_FROM = {
@@ -40,7 +41,7 @@ RESULT_SCHEMA = StructType(
 
 
 def _table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", TABLE_COMPRESSION).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -79,7 +80,7 @@ def build_models(
 def write_published(models: dict[str, DataFrame], out_root: str, names=PUBLISHED_MODELS) -> None:
     """Write each named model as one Parquet dataset ``out_root/<name>``."""
     for name in names:
-        models[name].write.mode("overwrite").parquet(f"{out_root}/{name}")
+        models[name].write.mode("overwrite").option("compression", TABLE_COMPRESSION).parquet(f"{out_root}/{name}")
 
 
 def scan_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -1,6 +1,9 @@
 """Publishing to a kept folder and the dashboard built from it."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel import jobs
 from pricepanel.plans import dashboard, insights, publish, quality
@@ -78,3 +81,9 @@ def test_dashboard_results_are_written_from_published_datasets(spark, workdir, s
         if row["result"] == "city_trends":
             series = f"SELECT count(*) FROM ({publish.marts.INFLATION_MART_SQL}) WHERE ciudad_canonical IS NOT NULL"
             assert [(row["n_rows"],)] == rows_of_duck(con, f"{series} AND canal = '{row['canal']}'")
+
+
+def test_published_hash_keys_take_half_their_text(spark, workdir):
+    keys = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("city_id")).coalesce(1)
+    publish.write_published({"city": keys}, workdir, ["city"])
+    assert sum(f.stat().st_size for f in Path(workdir, "city").glob("*.parquet")) < 20_000 * 32 * 0.7
