@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.session import new_work_dir
+
+# Up to this many hashes of repeated values are broadcast; with more, all values are counted whole.
+REPEATED_MAX_HASHES = 5_000_000
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL (an empty string is not NULL)."""
@@ -22,11 +27,18 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` occurring more than once, with counts ``n``.
 
     The count is a partial aggregation, so a hot value costs one row per map
-    task in the shuffle, not one per occurrence.
+    task in the shuffle, not one per occurrence. Short hashes are counted first,
+    so that only values whose hash occurs again are shuffled whole.
     """
+    spark = df.sparkSession
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value"), F.xxhash64(col).alias("_hash"))
+    path = f"{new_work_dir(spark, 'repeated')}/hashes"
+    values.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    if repeated.count() <= REPEATED_MAX_HASHES:
+        values = values.join(F.broadcast(repeated), "_hash", "left_semi")
     return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(F.col(col).alias("value"))
+        values.groupBy("value")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )

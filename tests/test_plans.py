@@ -6,6 +6,7 @@ import datetime as dt
 import io
 
 from pricepanel import jobs
+from pricepanel.operators import checks
 from pricepanel.plans import extraction, marts, staging, star
 from pricepanel.sources import raw_store
 from pricepanel.sources.tables import read_city_seed, read_price_reports, read_raw_prices
@@ -90,3 +91,11 @@ def test_lookup_join_beyond_the_bound_gives_the_same_rows(spark):
     assert "strategy=broadcast" not in logical(unbounded)
     assert hinted.exceptAll(unbounded).count() == 0 and unbounded.exceptAll(hinted).count() == 0
     assert hinted.count() == unbounded.count()
+
+
+def test_uniqueness_moves_only_values_whose_hash_repeats(spark, monkeypatch):
+    values = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "v string")
+    found = checks.check_unique(values, "v")
+    assert "LeftSemi" in plan(found)
+    monkeypatch.setattr(checks, "REPEATED_MAX_HASHES", 0)
+    assert found.collect() == checks.check_unique(values, "v").collect() == [("a", 2)]
