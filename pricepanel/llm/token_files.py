@@ -33,7 +33,7 @@ MAGIC = b"IDS8b\0\0\1"
 TAIL = struct.Struct("<QQ8s")
 
 # Ids of words already seen are kept per Python worker, up to this many words.
-MAX_REMEMBERED = 1_500_000
+MAX_REMEMBERED = 600_000
 
 # The split rule for which ids of space-led words can be looked up one by one.
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -56,6 +56,9 @@ class WordIds(dict):
     token of its own. So such a word goes straight to the tokenizer's model,
     once however it is punctuated; any other goes through all its steps. A key
     that starts with a line break is a word that follows that instead.
+
+    When half of the words that may be kept are new, the older half goes, except
+    for words asked for since then. So memory is bounded and common words stay.
     """
 
     def __init__(self, tokenizer):
@@ -63,16 +66,20 @@ class WordIds(dict):
         self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.always = {"": b"", "\n": whole_ids(tokenizer, "\n")}
         self.marks = dict(self.always)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) + len(self.marks) > MAX_REMEMBERED:
-            self.clear()
-            self.marks = dict(self.always)
         before, _, after = word.rpartition("\n")
         if before and after and not before[-1].isspace() and not after[0].isspace():
-            found = self[before] + self["\n" + after]
-        else:
+            # Hardly any such pair comes again, so only its parts are kept.
+            return self[before] + self["\n" + after]
+        found = self.older.pop(word, None)
+        if found is None:
             found = self._learn(word)
+        if len(self) + len(self.marks) >= MAX_REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+            self.marks = dict(self.always)
         self[word] = found
         return found
 
@@ -86,7 +93,9 @@ class WordIds(dict):
         if marks:
             if marks not in self.marks:
                 self.marks[marks] = whole_ids(self.tokenizer, marks)
-            return self[lead + letters] + self.marks[marks]
+            # Taken first, since looking up the letters may start a new half.
+            after = self.marks[marks]
+            return self[lead + letters] + after
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(VISIBLE_BYTES)
         return self.marks[lead] + array("I", [t.id for t in self.tokenize(space + letters)]).tobytes()

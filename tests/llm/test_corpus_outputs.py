@@ -39,6 +39,17 @@ def test_remembered_words_give_the_tokenizers_own_ids():
         assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_few_remembered_words_give_the_same_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_REMEMBERED", 40)
+    with open(tokenizer_path(), encoding="utf-8") as source:
+        encoder = token_files.Encoder(source.read())
+    for k in range(60):
+        text = f"so {prose(k, 50)}, and{'.' * (k % 9)} b{'!' * (k % 7)} c\nd " + " ".join(f"w{'xyz'[i % 3]}{'ab' * i}," for i in range(k))
+        got = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) + len(encoder.words.older) <= 40
+
+
 def test_token_files_can_keep_the_stored_order(spark, workdir):
     rows = [(i * 7 % 40, f"text {i}") for i in range(40)] + [(3, None), (None, "last")]
     documents(spark, rows).coalesce(1).write.parquet(f"{workdir}/docs")
