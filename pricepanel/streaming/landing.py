@@ -60,18 +60,22 @@ class ReportVersions:
         newest = arrived.groupBy("source_url").agg(F.max(order).alias("_newest"))
         resolved = lookup_join(arrived.withColumn("_order", order), newest, ["source_url"], "inner")
         resolved = resolved.where(F.col("_order") == F.col("_newest")).drop("_order", "_newest")
-        resolved.write.mode("overwrite").parquet(merged_path(self.root))
+        # Gathered by partition once: both tables are then written from these files as they are.
+        write_versions(resolved.hint("rebalance", *PARTITION_COLUMNS), merged_path(self.root), "static")
         note_swap(self.spark, self.root, True)
         finish_swap(self.spark, self.root, write_versions)
-        write_raw_partitions(self.spark.read.parquet(merged_path(self.root)).select(*RAW_COLUMNS), self.store)
+        merged = self.spark.read.parquet(merged_path(self.root)).select(*RAW_COLUMNS)
+        write_raw_partitions(merged, self.store, gathered=True)
 
 
-def write_versions(rows: DataFrame, root: str) -> None:
-    """Replace the partitions of the version table that ``rows`` fall in."""
+def write_versions(rows: DataFrame, root: str, replaced: str = "dynamic") -> None:
+    """Replace the partitions of the version table that ``rows``, gathered by partition, fall in.
+
+    With ``replaced`` "static" the whole table is replaced.
+    """
     (
-        rows.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", replaced)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )

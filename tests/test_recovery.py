@@ -1,6 +1,7 @@
 """Stopped merges, rejected reports and unusual pages and lookups, on small built inputs."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pricepanel.functions.numbers import exact_mean_unbounded, parse_price
 from pricepanel.plans import ingest, marts, staging, star
 from pricepanel.schemas import PRICE_REPORTS
 from pricepanel.sources import raw_store
-from pricepanel.streaming.landing import ingest_report_stream
+from pricepanel.streaming.landing import ingest_report_stream, land_raw_stream
 from tests.builders import raw_frame, raw_row, report_frame, seed_frame, seed_row
 
 DAY = dt.datetime(2024, 1, 3)
@@ -43,6 +44,16 @@ def store_rows(spark, store):
     return sorted((r["source_url"], r["precio_kg"]) for r in raw_store.scan_raw_prices(spark, store).collect())
 
 
+def test_landed_rows_are_gathered_by_partition_once(spark, workdir):
+    later = dt.datetime(2024, 2, 5)
+    rows = [raw_row("E", "C", DAY, 1.0, url="a"), raw_row("E", "C", later, 2.0, url="b")]
+    raw_frame(spark, rows).coalesce(1).write.parquet(f"{workdir}/incoming")
+    land_raw_stream(spark, f"{workdir}/incoming", f"{workdir}/raw", f"{workdir}/state")
+    merged = f"{workdir}/state/versions-merge/merged"
+    assert len(glob.glob(f"{merged}/anio=2024/mes=*/canal=*/*.parquet")) == 2
+    assert store_rows(spark, f"{workdir}/raw") == [("a", 1.0), ("b", 2.0)]
+
+
 def test_a_merge_stopped_during_its_swap_is_finished_by_the_next_run(spark, workdir, monkeypatch):
     store = f"{workdir}/raw"
     raw_store.write_raw_partitions(
