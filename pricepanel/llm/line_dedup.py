@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.session import new_work_dir, ship_package
 
-LINE_END = re.compile(r"[.!?]\s+|\n\s*")
+# A line break, or a mark before white space, with all white space after it. Led by
+# one set of characters, which the search for a match skips to.
+LINE_END = re.compile(r"[.!?\n](?:(?<=\n)|(?=\s))\s*")
 WINDOW_WORDS = 50
 # A repeated run of fewer words stays.
 MIN_WORDS = 12
@@ -58,8 +60,10 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray, window: int) -> np.ndarr
     full = max(1, int((ends <= len(hashes)).sum()))
     bounds = np.stack([np.arange(len(hashes)), np.minimum(ends, len(hashes))], axis=1)[:full].ravel()
     # Every other result belongs to a stretch; the value at the end only closes the last one.
-    least = np.minimum.reduceat(np.append(hashes, 0), bounds)[::2] if len(hashes) else hashes
-    return np.flatnonzero(np.isin(hashes, least))
+    if not len(hashes):
+        return np.zeros(0, dtype=np.int64)
+    least = np.sort(np.minimum.reduceat(np.append(hashes, 0), bounds)[::2])
+    return np.flatnonzero(least[np.searchsorted(least[:-1], hashes)] == hashes)
 
 
 def shortest(total: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -107,22 +111,28 @@ def document_lines(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, places, keys = [], [], []
             for text in batch.column(2):
                 lines = split_lines(text.as_py() or "")
                 digests = line_digests(lines)
                 words = np.array([len(line.split()) for line in lines], dtype=np.int32)
                 hashes = np.frombuffer(digests, dtype=np.int64)[::2]
                 around = shortest(np.append(0, np.cumsum(words)), fingerprints(hashes, words, window))
-                chosen = [
-                    {"line": i, "fingerprint": key} for i, key in zip(around[:, 0].tolist(), stretch_keys(digests, around))
-                ]
-                found.append((digests, words.tobytes(), chosen))
-            columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)] if found else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
+                found.append((digests, words.tobytes()))
+                places.append(around[:, 0])
+                keys += stretch_keys(digests, around)
+            if not found:
+                continue
+            chosen = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(places), pa.int32()), pa.array(keys, pa.binary())], ["line", "fingerprint"]
+            )
+            offsets = pa.array(np.append(0, np.cumsum([len(p) for p in places])), pa.int32())
+            columns = [pa.array(c, pa.binary()) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *columns, pa.ListArray.from_arrays(offsets, chosen)], names
+            )
 
     names = ["doc_id", "doc_key", "digests", "words", "fingerprints"]
-    kinds = [pa.binary(), pa.binary(), pa.list_(pa.struct([("line", pa.int32()), ("fingerprint", pa.binary())]))]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return keyed(docs).mapInArrow(
         run,
