@@ -10,7 +10,7 @@ over its fetches again, joined by the new ones, and put together anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.plans import extraction, marts, staging, star
@@ -20,6 +20,8 @@ from pricepanel.sources.raw_store import finish_swap, merged_path, note_swap, re
 HISTORY_FOLDERS = ["anio", "mes"]
 PRICE_KEY = ["source_url", "estado", "ciudad", "fecha"]
 REPORT_COLUMNS = ["source_url", "canal", *HISTORY_FOLDERS]
+# Landed rows that one task compares with the archived ones of the same reports.
+LANDED_PER_TASK = 500_000
 
 
 def _write_history(rows: DataFrame, root: str) -> None:
@@ -188,23 +190,38 @@ def reconcile_landed_prices(landed: DataFrame, archived: DataFrame) -> DataFrame
     """Per report, how its landed prices agree with those of its newest archived payload.
 
     Both sides are raw rows. Names are cleaned first; repeated rows of one price
-    count as their mean. Prices at most a millionth apart are equal.
+    count as their mean. Prices at most a millionth apart are equal. The rows of both
+    sides are gathered by report once, a bounded number in each task, and compared there.
     """
+    key = ["source_url", "estado_raw", "ciudad_raw", "fecha"]
 
-    def prices(rows: DataFrame, side: str) -> DataFrame:
-        cleaned = staging.normalize_names(rows).withColumn("precio_kg", F.nanvl("precio_kg", F.lit(None)))
-        return cleaned.groupBy("source_url", "estado_raw", "ciudad_raw", "fecha").agg(
-            F.struct(F.avg("precio_kg").alias("precio"), F.max("scraped_at").alias("at")).alias(side)
-        )
+    def prices(rows: DataFrame, is_landed: bool) -> DataFrame:
+        value = F.nanvl("precio_kg", F.lit(None)).alias("precio")
+        return staging.normalize_names(rows).select(*key, value, "scraped_at", F.lit(is_landed).alias("is_landed"))
 
-    key = ["source_url", "estado_raw", "ciudad_raw", "fecha"]
-    both = prices(landed, "landed").join(prices(archived, "archived"), key, "full_outer")
+    spark = landed.sparkSession
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        landed.count() // LANDED_PER_TASK,
+    )
+    rows = prices(landed, True).unionByName(prices(archived, False)).repartition(tasks, "source_url")
+
+    def side(is_in: Column, name: str) -> Column:
+        price = F.avg(F.when(is_in, F.col("precio")))
+        at = F.max(F.when(is_in, F.col("scraped_at")))
+        return F.struct(F.count_if(is_in).alias("n"), price.alias("precio"), at.alias("at")).alias(name)
+
+    both = rows.groupBy(*key).agg(side(F.col("is_landed"), "landed"), side(~F.col("is_landed"), "archived"))
     a, b = F.col("landed.precio"), F.col("archived.precio")
     equal = F.coalesce(F.abs(a - b) <= 1.0000001e-6, a.isNull() & b.isNull())
-    matched = F.col("landed").isNotNull() & F.col("archived").isNotNull()
+    in_landed, in_archived = F.col("landed.n") > 0, F.col("archived.n") > 0
+    matched = in_landed & in_archived
+    for column in key:
+        matched = matched & F.col(column).isNotNull()
     return both.groupBy("source_url").agg(
-        F.count("landed").alias("n_landed"),
-        F.count("archived").alias("n_archived"),
+        F.count_if(in_landed).alias("n_landed"),
+        F.count_if(in_archived).alias("n_archived"),
         F.count_if(matched & equal).alias("n_equal"),
         F.count_if(matched & ~equal).alias("n_different"),
         F.max("landed.at").alias("landed_at"),

@@ -35,6 +35,11 @@ def test_means_of_very_large_prices_are_exact(spark):
     assert mean == pytest.approx((9e8 * 20_000 + 3e12) / 20_001, rel=1e-15)
 
 
+def test_usual_and_large_prices_share_one_mean(spark):
+    prices = spark.createDataFrame([(-0.5,), (20.25,), (3e12,), (None,)], "p double")
+    assert prices.agg(exact_mean_unbounded("p")).first()[0] == pytest.approx((19.75 + 3e12) / 3, rel=1e-15)
+
+
 def test_a_price_starts_with_a_digit(spark):
     rows = spark.createDataFrame([(".5",), ("0.5",), ("5.",)], "t string")
     assert [r[0] for r in rows.select(parse_price("t")).collect()] == [None, 0.5, 5.0]

@@ -12,6 +12,7 @@ from pricepanel.sources.tables import read_city_seed, read_price_reports, read_r
 from tests.bruteforce_reports import report_rows
 from tests.builders import pad, raw_frame, raw_row, report_frame, seed_frame
 from tests.frames import data_dir, diff, duck, rows_of_spark
+from tests.test_plans import plan
 
 SCALE = "sf0.001"
 
@@ -139,6 +140,14 @@ def test_reconciliation_counts_equal_and_different_prices(spark):
     ]
 
 
+def test_reconciliation_gathers_the_prices_of_both_sides_once(spark):
+    at = dt.datetime(2024, 7, 1)
+    rows = raw_frame(spark, [raw_row("Colima", "A", dt.date(2024, 6, 3), 1.0, scraped=at, url="one")])
+    text = plan(revisions.reconcile_landed_prices(rows, rows))
+    assert text.count("Arguments: hashpartitioning(") == 1
+    assert "Join" not in text
+
+
 def test_a_task_holds_the_prices_of_few_fetches(spark, monkeypatch):
     monkeypatch.setattr(extraction, "REPORTS_PER_TASK", 4)
     at = F.timestamp_seconds(F.lit(1_700_000_000))
